@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 
@@ -34,6 +35,8 @@ def duck(sql: str, tables_dir: str) -> pd.DataFrame:
 def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), digits)
     if isinstance(v, float):
         if math.isnan(v):
             return None

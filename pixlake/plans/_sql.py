@@ -34,17 +34,17 @@ def structural(w: str, h: str) -> str:
 # A JSON array of strings, NULL when the text is not one.
 def tags_list(col: str) -> str:
     return (
-        f"(CASE WHEN json_valid({col}) AND json_type({col}) = 'ARRAY' "
-        f"THEN CAST(json({col}) AS VARCHAR[]) END)"
+        f"(CASE WHEN coalesce(json_valid({col}), false) THEN "
+        f"CASE WHEN json_type({col}) = 'ARRAY' THEN CAST(json({col}) AS VARCHAR[]) END END)"
     )
 
 
 def is_json_array(col: str) -> str:
-    return f"coalesce(json_valid({col}) AND json_type({col}) = 'ARRAY', false)"
+    return f"(CASE WHEN coalesce(json_valid({col}), false) THEN json_type({col}) = 'ARRAY' ELSE false END)"
 
 
 def is_json_object(col: str) -> str:
-    return f"coalesce(json_valid({col}) AND json_type({col}) = 'OBJECT', false)"
+    return f"(CASE WHEN coalesce(json_valid({col}), false) THEN json_type({col}) = 'OBJECT' ELSE false END)"
 
 
 # The entries of a JSON object of numbers as (label, score) rows, via json_each.

@@ -50,8 +50,13 @@ def run_stats(history: DataFrame) -> DataFrame:
 
 def lineage_record(history: DataFrame, input_manifest: str, config: Mapping) -> DataFrame:
     """One lineage record per non-NULL run: deduplicated counts, provenance, time and config fingerprint."""
-    deduped = dedup_latest(history).filter(F.col("run_id").isNotNull())
-    return deduped.groupBy("run_id").agg(
+    return lineage_from_published(dedup_latest(history), input_manifest, config)
+
+
+def lineage_from_published(published: DataFrame, input_manifest: str, config: Mapping) -> DataFrame:
+    """Lineage records of already deduplicated (published) rows, one per non-NULL run id."""
+    rows = with_parsed_timestamp(published).filter(F.col("run_id").isNotNull())
+    return rows.groupBy("run_id").agg(
         F.min("pipeline_version").alias("pipeline_version"),
         F.max("timestamp").alias("timestamp"),
         F.min("model_backend").alias("captioning_backend"),

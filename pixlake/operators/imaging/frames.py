@@ -326,7 +326,7 @@ _PROCESSED = (
 )
 
 
-def process_files(listing: DataFrame, steps: PreprocessSteps, fmt: str = "PNG") -> DataFrame:
+def process_files(listing: DataFrame, steps: PreprocessSteps, fmt: str = "PNG", keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode, transform and encode every candidate file in one pass per image.
 
     Adds ``source_path`` and the columns of :data:`_PROCESSED`; raw pixels
@@ -357,6 +357,8 @@ def process_files(listing: DataFrame, steps: PreprocessSteps, fmt: str = "PNG")
         return pd.DataFrame(out)
 
     candidates = spread(
-        listing.filter(is_candidate("path")).select(strip_file_scheme("path").alias("source_path"), "content")
+        listing.filter(is_candidate("path")).select(
+            strip_file_scheme("path").alias("source_path"), "content", *keep
+        )
     )
-    return candidates.select("source_path", run("content").alias("p")).select("source_path", "p.*")
+    return candidates.select("source_path", *keep, run("content").alias("p")).select("source_path", *keep, "p.*")

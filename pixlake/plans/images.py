@@ -7,6 +7,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pixlake.functions.paths import folder_of
 from pixlake.functions.runs import sanitize_run_id_py
@@ -128,17 +129,20 @@ def preprocess_collection_frame(
     steps: PreprocessSteps = PreprocessSteps(),
     fmt: str = "PNG",
     pipeline_version: str = PIPELINE_VERSION,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Process every candidate file of a listing into ``out_dir`` and return its manifest (read back).
 
+    Columns named in ``keep`` are carried from the listing into the manifest.
+
     One Python pass per image decodes, transforms and encodes; the file is
     written by the executor; the content hash and size are computed by Spark
     from the encoded bytes. The manifest is written as Parquet under
-    ``out_dir/_manifest`` and read back, so the image work runs exactly once
+    ``out_dir/manifest`` and read back, so the image work runs exactly once
     however many actions follow.
     """
     limit_arrow_batch(spark)
-    processed = frames.process_files(listing, steps, fmt)
+    processed = frames.process_files(listing, steps, fmt, keep)
     with_format = processed.withColumn("format", F.lit(fmt.upper()))
     written = frames.write_files(with_format, posixpath.join(out_dir, "images"))
     ok = F.col("status") == "ok"
@@ -161,10 +165,12 @@ def preprocess_collection_frame(
         "status",
         "error",
         "processing_duration_ms",
+        *keep,
     )
     path = posixpath.join(out_dir, "manifest")
     versioned.write_manifest(manifest, path)
-    return versioned.read_manifest(spark, path, PREPROCESS_MANIFEST)
+    kept = [f for f in listing.schema.fields if f.name in keep]
+    return versioned.read_manifest(spark, path, StructType(PREPROCESS_MANIFEST.fields + kept))
 
 
 def preprocess_collection(spark: SparkSession, tables_dir: str) -> DataFrame:

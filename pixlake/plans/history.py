@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixlake.operators import dedup, stats
+from pixlake.operators import components, dedup, stats
 from pixlake.plans._sql import parsed_ts, structural
 from pixlake.sources.tables import read_table
 
@@ -189,3 +189,20 @@ SELECT coalesce(regexp_extract(source_path, '^(.*)/[^/]*$', 1), '') AS folder, e
 FROM r WHERE status IS NOT NULL AND status <> 'ok'
 GROUP BY 1, 2
 """
+
+
+def image_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source files grouped into identities linked through shared content hashes, across all runs."""
+    return components.image_identity_components(read_table(spark, tables_dir, "dataset_rows"))
+
+
+IMAGE_IDENTITY_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT source_path AS s, image_hash AS h FROM dataset_rows WHERE image_hash IS NOT NULL),
+hl(h, label) AS (
+  SELECT h, min(s) FROM e GROUP BY h
+  UNION
+  SELECT e2.h, hl.label FROM hl JOIN e e1 ON e1.h = hl.h JOIN e e2 ON e2.s = e1.s
+),
+sl AS (SELECT e.s AS source_path, min(hl.label) AS component FROM e JOIN hl ON e.h = hl.h GROUP BY e.s)
+SELECT source_path, component, count(*) OVER (PARTITION BY component) AS n_sources FROM sl
+"""

@@ -56,6 +56,9 @@ def lineage_record(history: DataFrame, input_manifest: str, config: Mapping) ->
 def lineage_from_published(published: DataFrame, input_manifest: str, config: Mapping) -> DataFrame:
     """Lineage records of already deduplicated (published) rows, one per non-NULL run id."""
     rows = with_parsed_timestamp(published).filter(F.col("run_id").isNotNull())
+    for name in ("pipeline_version", "model_backend", "model_name", "tagging_backend"):
+        if name not in rows.columns:
+            rows = rows.withColumn(name, F.lit(None).cast("string"))
     return rows.groupBy("run_id").agg(
         F.min("pipeline_version").alias("pipeline_version"),
         F.max("timestamp").alias("timestamp"),

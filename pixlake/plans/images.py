@@ -203,7 +203,7 @@ def run_curation(
     manifest = preprocess_collection_frame(spark, listing, run_id, posixpath.join(out_root, "processed", run_id), steps, fmt)
     captioned = captioning.caption_manifest(manifest, caption_backend)
     labels = [lab.label for lab in tagging.load_vocabulary(label_vocab, "default")]
-    tagged = tagging.tag_mock(captioned, labels).withColumn("tagging_duration_ms", F.lit(0).cast("bigint"))
+    tagged = tagging.tag_manifest_mock(captioned, labels).withColumn("tagging_duration_ms", F.lit(0).cast("bigint"))
     tagged_path = posixpath.join(out_root, "processed", run_id, "tagged")
     tagged.write.mode("overwrite").parquet(tagged_path)
     tagged = spark.read.schema(tagged.schema).parquet(tagged_path)

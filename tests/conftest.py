@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from pixlake.executors import ship_package
+
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -28,6 +30,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    ship_package(session)
     yield session
     session.stop()
 

@@ -397,3 +397,29 @@ def run_outcomes(dag_runs: DataFrame, published: DataFrame, staged: DataFrame) -
             F.coalesce("n_staged", F.lit(0)).cast("bigint").alias("n_staged"),
         )
     )
+
+
+# Captions longer than this many characters are flagged as run-away generations.
+LONG_CAPTION_CHARS = 1500
+
+
+def caption_quality(captions: DataFrame) -> DataFrame:
+    """Per backend and run: captions, empty ones, padded ones, ones repeating a word, over-long ones, mean length.
+
+    A repeated word is the same word (ignoring case) twice in a row after
+    splitting the trimmed caption on spaces.
+    """
+    text = F.col("caption")
+    words = F.split(F.lower(F.trim(text)), " +")
+    repeated = F.exists(
+        F.sequence(F.lit(2), F.greatest(F.size(words), F.lit(2))),
+        lambda i: (F.element_at(words, i) == F.element_at(words, i - 1)) & (F.element_at(words, i) != F.lit("")),
+    )
+    return captions.groupBy("backend", "run_id").agg(
+        F.count("*").alias("n_captions"),
+        F.count_if(text.isNull() | text.rlike(r"^\s*$")).alias("n_empty"),
+        F.count_if(text.isNotNull() & (F.trim(text) != text)).alias("n_padded"),
+        F.count_if(text.isNotNull() & (F.size(words) >= 2) & repeated).alias("n_repeated_word"),
+        F.count_if(F.length(text) > LONG_CAPTION_CHARS).alias("n_long"),
+        F.avg(F.length(text)).alias("mean_length"),
+    )

@@ -116,3 +116,22 @@ SELECT backend, count(*) AS n_captions, count(DISTINCT image_id) AS n_images,
        count(*) FILTER (WHERE caption IS NULL OR regexp_matches(caption, '^\\s*$')) AS n_empty
 FROM caption_outputs GROUP BY backend
 """
+
+
+def caption_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Caption hygiene per backend and run: empty, padded, stuttering and run-away captions."""
+    return stats.caption_quality(read_table(spark, tables_dir, "caption_outputs"))
+
+
+CAPTION_QUALITY_SQL = f"""
+WITH c AS (SELECT backend, run_id, caption, string_split_regex(lower(trim(caption)), ' +') AS w FROM caption_outputs)
+SELECT backend, run_id, count(*) AS n_captions,
+       count(*) FILTER (WHERE caption IS NULL OR regexp_matches(caption, '^\\s*$')) AS n_empty,
+       count(*) FILTER (WHERE caption IS NOT NULL AND trim(caption) <> caption) AS n_padded,
+       count(*) FILTER (WHERE caption IS NOT NULL AND len(w) >= 2
+                        AND len(list_filter(range(2, len(w) + 1), lambda i: w[i] = w[i - 1] AND w[i] <> '')) > 0)
+         AS n_repeated_word,
+       count(*) FILTER (WHERE length(caption) > {stats.LONG_CAPTION_CHARS}) AS n_long,
+       avg(length(caption)) AS mean_length
+FROM c GROUP BY backend, run_id
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixlake.operators import dedup, stats, tagging
+from pixlake.operators import dedup, embedding, stats, tagging
 from pixlake.plans._sql import is_json_object, parsed_ts, structural, tags_list
 from pixlake.sources.tables import read_table, shared_work_dir
 
@@ -267,3 +267,13 @@ def tag_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         "image_id", "source_path", "processed_path", "status", "tags", "tag_scores", "tagging_backend",
         "tagging_duration_ms",
     )
+
+
+# Embedding backend of the registered embedding job; the image-text model preset needs its libraries.
+EMBED_BACKEND = "mock"
+
+
+def embed_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embed every ok staged image (one vector per processed path) with the chosen image-text backend."""
+    stage = read_table(spark, tables_dir, "stage_manifests")
+    return embedding.embed_images(stage, EMBED_BACKEND).select("processed_path", "model_name", "embedding", "computed_at")

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from pixlake.operators import captioning
+from pixlake.operators import captioning, embedding
 from pixlake.plans import captions, history, tags
 
 
@@ -56,14 +56,6 @@ def test_approx_distinct_hashes_within_five_percent(spark, tables):
         assert abs(got[month].approx_hashes - distinct) <= 0.05 * distinct
 
 
-def _json_or_none(text, kind):
-    try:
-        value = json.loads(text)
-    except (TypeError, ValueError):
-        return None
-    return value if isinstance(value, kind) else None
-
-
 def test_tags_json_round_trip(spark, data_root):
     for folder in ("sf0.01", "odd"):
         out = tags.tags_json(spark, os.path.join(data_root, folder)).collect()
@@ -104,3 +96,18 @@ def test_tag_manifest_agrees_with_top_tags_and_structural(spark, tables):
         assert r.tags == expected
         assert r.tag_scores == dict(semantic)
         assert r.tagging_backend == "clip"
+
+
+def test_embed_images_runner(spark, tables):
+    rows = tags.embed_images(spark, tables).collect()
+    stage = spark.read.parquet(os.path.join(tables, "stage_manifests.parquet"))
+    expected = {r.processed_path for r in stage.filter("status = 'ok'").select("processed_path").distinct().collect()}
+    assert {r.processed_path for r in rows} == expected
+    for r in rows:
+        if r.processed_path is not None:
+            assert len(r.embedding) == embedding.MOCK_DIM
+            assert abs(sum(x * x for x in r.embedding) - 1.0) < 1e-5
+    labels = embedding.embed_labels(spark.read.parquet(os.path.join(tables, "label_vocab.parquet"))).collect()
+    assert len(labels) == 15 and all(len(r.embedding) == embedding.MOCK_DIM for r in labels)
+    with pytest.raises(ValueError):
+        embedding.get_backend("nope")

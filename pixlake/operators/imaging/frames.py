@@ -59,7 +59,8 @@ def spread(df: DataFrame) -> DataFrame:
     listing held in a few files would otherwise run all its images in one
     or two Python workers.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    # A few tasks per core even out images of very different sizes.
+    target = 4 * df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df

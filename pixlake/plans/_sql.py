@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect).
+"""SQL fragments shared by the result statements (DuckDB dialect).
 
 Each job module keeps, beside its Spark code, a plain SQL statement of what
 the job returns over the same tables registered as views. Tests run both and

@@ -1,4 +1,4 @@
-"""Image codecs and pixel transforms: round trips, brute-force references and properties."""
+"""Image codecs and pixel transforms: round trips, brute-force answers and properties."""
 
 import datetime as dt
 import struct
@@ -27,7 +27,7 @@ def _bmp(img_bgr):
 
 
 def _png_rgba(img_bgr, filt):
-    """A PNG with alpha whose every row uses scanline filter ``filt`` (a reference encoder for the test)."""
+    """A PNG with alpha whose every row uses scanline filter ``filt`` (an independent encoder for the test)."""
     h, w, _ = img_bgr.shape
     rgba = np.concatenate([img_bgr[..., ::-1], np.full((h, w, 1), 200, np.uint8)], axis=2).reshape(h, -1).astype(int)
     bpp = 4

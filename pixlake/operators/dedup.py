@@ -23,6 +23,17 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def first_per_key_or_keep(df: DataFrame, keys: Sequence[str], keep_all_when: Column, order: Sequence[Column]) -> DataFrame:
+    """Top-1 per ``keys``, except rows where ``keep_all_when`` holds, which are all kept.
+
+    Kept rows get a unique id as an extra partition key, so each forms its
+    own group and wins it. One scan and one shuffle serve both kinds of row,
+    and the many kept rows never share one group (no hot NULL key).
+    """
+    marked = df.withColumn("_single", F.when(keep_all_when, F.monotonically_increasing_id()))
+    return first_per_key(marked, [*keys, "_single"], order).drop("_single")
+
+
 def with_parsed_timestamp(df: DataFrame, column: str = "timestamp") -> DataFrame:
     """Replace an ISO-8601 text column by a TIMESTAMP; already typed columns are kept."""
     if dict(df.dtypes).get(column) == "string":
@@ -37,15 +48,12 @@ def dedup_latest(manifest: DataFrame) -> DataFrame:
     ``source_path``, then the smallest ``image_id``. Rows without a hash are
     error rows and are all kept, repeats included.
     """
-    parsed = with_parsed_timestamp(manifest)
-    hashed = parsed.filter(F.col("image_hash").isNotNull())
-    unhashed = parsed.filter(F.col("image_hash").isNull())
-    winners = first_per_key(
-        hashed,
+    return first_per_key_or_keep(
+        with_parsed_timestamp(manifest),
         ["run_id", "image_hash"],
+        F.col("image_hash").isNull(),
         [F.col("timestamp").desc_nulls_last(), F.col("source_path").asc_nulls_last(), F.col("image_id").asc_nulls_last()],
     )
-    return winners.unionByName(unhashed)
 
 
 def latest_per_hash_order() -> list[Column]:

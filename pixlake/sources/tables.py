@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pixlake.executors import ship_package
+
 TABLE_NAMES = (
     "image_files",
     "stage_manifests",
@@ -32,7 +34,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Lazily scan one table; filters and projections applied later reach the Parquet reader."""
+    """Lazily scan one table; filters and projections applied later reach the Parquet reader.
+
+    Jobs start here, so this is also where the package is made importable by
+    the session's Python workers (once per SparkContext).
+    """
+    ship_package(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 

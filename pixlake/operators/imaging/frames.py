@@ -249,25 +249,33 @@ def write_files(encoded: DataFrame, out_dir: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def save(source_path: pd.Series, fmt: pd.Series, data: pd.Series) -> pd.Series:
-        fs, base = _filesystem(out_dir)
-        fs.create_dir(base, recursive=True)
-        paths = []
-        for src, f, d in zip(source_path, fmt, data):
-            if d is None:
-                paths.append(None)
-                continue
-            name = processed_name(src, f)
-            final = f"{base.rstrip('/')}/{name}"
-            tmp = f"{base.rstrip('/')}/.{name}.{hashlib.md5(str(time.time_ns()).encode()).hexdigest()[:8]}.tmp"
-            with fs.open_output_stream(tmp) as stream:
-                stream.write(bytes(d))
-            fs.move(tmp, final)
-            paths.append(f"{out_dir.rstrip('/')}/{name}")
-        return pd.Series(paths, dtype=object)
+        saver = _Saver(out_dir)
+        return pd.Series(
+            [None if d is None else saver.save(src, f, bytes(d)) for src, f, d in zip(source_path, fmt, data)],
+            dtype=object,
+        )
 
     return encoded.withColumn("processed_path", save("source_path", "format", "encoded"))
 
 
+class _Saver:
+    """Writes processed files under one folder: temporary name first, then an atomic rename."""
+
+    def __init__(self, out_dir: str):
+        self.out_dir = out_dir.rstrip("/")
+        self.fs, base = _filesystem(out_dir)
+        self.base = base.rstrip("/")
+        self.fs.create_dir(self.base, recursive=True)
+
+    def save(self, source_path: str, fmt: str, data: bytes) -> str:
+        name = processed_name(source_path, fmt)
+        tmp = f"{self.base}/.{name}.{hashlib.md5(str(time.time_ns()).encode()).hexdigest()[:8]}.tmp"
+        with self.fs.open_output_stream(tmp) as stream:
+            stream.write(data)
+        self.fs.move(tmp, f"{self.base}/{name}")
+        return f"{self.out_dir}/{name}"
+
+
 @dataclass(frozen=True)
 class PreprocessSteps:
     """Which transforms run, in the fixed order denoise, sharpen, contrast, resize, colour conversion."""
@@ -323,36 +331,44 @@ def preprocess_images(decoded: DataFrame, steps: PreprocessSteps = PreprocessSte
 
 _PROCESSED = (
     "struct<status:string,error:string,original_width:int,original_height:int,"
-    "processed_width:int,processed_height:int,encoded:binary,processing_duration_ms:bigint>"
+    "processed_width:int,processed_height:int,processed_path:string,file_size_bytes:bigint,"
+    "image_hash:string,processing_duration_ms:bigint>"
 )
 
 
-def process_files(listing: DataFrame, steps: PreprocessSteps, fmt: str = "PNG", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Decode, transform and encode every candidate file in one pass per image.
+def process_files(
+    listing: DataFrame, steps: PreprocessSteps, out_dir: str, fmt: str = "PNG", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Decode, transform, encode and save every candidate file in one pass per image.
 
-    Adds ``source_path`` and the columns of :data:`_PROCESSED`; raw pixels
-    never leave the Python worker, only the encoded file bytes do.
+    Adds ``source_path`` and the columns of :data:`_PROCESSED`. Pixels and
+    encoded bytes never leave the Python worker: the file is written there
+    and only its path, size and SHA-256 come back to Spark.
     """
     fmt = fmt.upper()
+    codecs.extension_for(fmt)
 
     @F.pandas_udf(_PROCESSED)
-    def run(content: pd.Series) -> pd.DataFrame:
+    def run(source_path: pd.Series, content: pd.Series) -> pd.DataFrame:
         keys = ("status", "error", "original_width", "original_height", "processed_width", "processed_height",
-                "encoded", "processing_duration_ms")
+                "processed_path", "file_size_bytes", "image_hash", "processing_duration_ms")
         out = {k: [] for k in keys}
-        for raw in content:
+        saver = _Saver(out_dir)
+        for src, raw in zip(source_path, content):
             began = time.perf_counter()
             try:
                 img = codecs.decode_image(bytes(raw) if raw is not None else None)
             except codecs.UnreadableImage:
                 img = None
             if img is None:
-                row = ("error", UNREADABLE, None, None, None, None, None, None)
+                row = ("error", UNREADABLE, None, None, None, None, None, None, None, None)
             else:
                 done, mode = steps.apply(img)
                 data = codecs.encode_image(done, fmt, "RGB" if mode == "RGB" else "BGR")
+                path = saver.save(src, fmt, data)
                 elapsed = int((time.perf_counter() - began) * 1000)
-                row = ("ok", None, img.shape[1], img.shape[0], done.shape[1], done.shape[0], data, elapsed)
+                row = ("ok", None, img.shape[1], img.shape[0], done.shape[1], done.shape[0], path, len(data),
+                       hashlib.sha256(data).hexdigest(), elapsed)
             for k, v in zip(keys, row):
                 out[k].append(v)
         return pd.DataFrame(out)
@@ -362,4 +378,6 @@ def process_files(listing: DataFrame, steps: PreprocessSteps, fmt: str = "PNG",
             strip_file_scheme("path").alias("source_path"), "content", *keep
         )
     )
-    return candidates.select("source_path", *keep, run("content").alias("p")).select("source_path", *keep, "p.*")
+    return candidates.select("source_path", *keep, run("source_path", "content").alias("p")).select(
+        "source_path", *keep, "p.*"
+    )

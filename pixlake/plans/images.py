@@ -135,31 +135,29 @@ def preprocess_collection_frame(
 
     Columns named in ``keep`` are carried from the listing into the manifest.
 
-    One Python pass per image decodes, transforms and encodes; the file is
-    written by the executor; the content hash and size are computed by Spark
-    from the encoded bytes. The manifest is written as Parquet under
+    One Python pass per image decodes, transforms, encodes and writes the
+    file on the executor, returning only its path, size and content hash.
+    The manifest is written as Parquet under
     ``out_dir/manifest`` and read back, so the image work runs exactly once
     however many actions follow.
     """
     limit_arrow_batch(spark)
-    processed = frames.process_files(listing, steps, fmt, keep)
-    with_format = processed.withColumn("format", F.lit(fmt.upper()))
-    written = frames.write_files(with_format, posixpath.join(out_dir, "images"))
+    processed = frames.process_files(listing, steps, posixpath.join(out_dir, "images"), fmt, keep)
     ok = F.col("status") == "ok"
     ident = F.sha2(F.concat_ws("/", F.lit(run_id), F.col("source_path")), 256)
     uuid_like = F.concat_ws(
         "-", *[F.substring(ident, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     )
-    manifest = written.select(
+    manifest = processed.select(
         F.when(ok, uuid_like).alias("image_id"),
         "source_path",
-        F.when(ok, F.col("processed_path")).alias("processed_path"),
+        "processed_path",
         "original_width",
         "original_height",
         "processed_width",
         "processed_height",
-        F.when(ok, F.octet_length("encoded").cast("bigint")).alias("file_size_bytes"),
-        F.when(ok, F.sha2(F.col("encoded"), 256)).alias("image_hash"),
+        "file_size_bytes",
+        "image_hash",
         F.lit(run_id).alias("run_id"),
         F.lit(pipeline_version).alias("pipeline_version"),
         "status",

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixlake.functions.paths import is_candidate, strip_file_scheme
@@ -194,7 +194,7 @@ def image_quality(decoded: DataFrame) -> DataFrame:
     )
 
 
-def encode_images(decoded: DataFrame, fmt: str = "PNG", channel_order: Column | str | None = None) -> DataFrame:
+def encode_images(decoded: DataFrame, fmt: str = "PNG") -> DataFrame:
     """Encode every image to file bytes (``PNG``, ``JPEG`` or ``WEBP``); error rows get NULL bytes.
 
     Pixels are taken as B, G, R unless a ``mode`` column says RGB or GRAY,

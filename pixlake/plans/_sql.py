@@ -45,8 +45,3 @@ def is_json_array(col: str) -> str:
 
 def is_json_object(col: str) -> str:
     return f"(CASE WHEN coalesce(json_valid({col}), false) THEN json_type({col}) = 'OBJECT' ELSE false END)"
-
-
-# The entries of a JSON object of numbers as (label, score) rows, via json_each.
-def score_entries(col: str) -> str:
-    return f"json_each({col})"

@@ -8,7 +8,6 @@ as views; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pixlake.operators import components, dedup, stats
 from pixlake.plans._sql import parsed_ts, structural

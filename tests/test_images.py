@@ -216,3 +216,19 @@ def test_pixel_jobs_keep_error_rows_and_sizes(spark):
     encoded = frames.encode_images(decoded).collect()
     back = [r for r in encoded if r.source_path == "/in/a.png"][0].encoded
     assert np.array_equal(codecs.decode_image(bytes(back)), _pattern(9, 6, 2))
+
+
+def test_results_do_not_depend_on_partitioning_or_batch_size(spark):
+    rows = [(f"/in/{i}.png", codecs.encode_png(_pattern(6 + i % 5, 4 + i % 3, i))) for i in range(24)]
+    listing = _listing(spark, rows)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    results = []
+    try:
+        for parts, batch in ((1, "1000"), (7, "3")):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+            decoded = frames.decode_images(listing.repartition(parts))
+            sharp = frames.sharpen_images(decoded).select("source_path", "data")
+            results.append(sorted((r.source_path, bytes(r.data)) for r in sharp.collect()))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert results[0] == results[1]

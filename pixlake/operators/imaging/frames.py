@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixlake.functions.paths import is_candidate, strip_file_scheme
 from pixlake.operators.imaging import codecs, kernels
+from pixlake.sources.files import candidate_glob
 
 UNREADABLE = "unreadable"
 
@@ -381,3 +382,50 @@ def process_files(
     return candidates.select("source_path", *keep, run("source_path", "content").alias("p")).select(
         "source_path", *keep, "p.*"
     )
+
+
+def _to_three_channels(n_channels: pd.Series, width: pd.Series, height: pd.Series, data: pd.Series) -> pd.Series:
+    out = []
+    for n, w, h, d in zip(n_channels, width, height, data):
+        if d is None or pd.isna(n) or n < 1:
+            out.append(None)
+            continue
+        px = np.frombuffer(d, dtype=np.uint8).reshape(int(h), int(w), int(n))
+        if n == 1:
+            px = np.repeat(px, 3, axis=2)
+        elif n >= 4:
+            px = px[..., :3]
+        out.append(np.ascontiguousarray(px).tobytes())
+    return pd.Series(out, dtype=object)
+
+
+def decode_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode a live folder tree with Spark's JVM ``image`` source (JPEG, PNG, BMP, TIFF, ...).
+
+    Gives the same columns as :func:`decode_images`. The JVM decoder marks
+    files it cannot read with a height of -1; those become error rows.
+    Grey and alpha images are brought to three B, G, R channels. File
+    sources skip names starting with ``_`` or ``.``.
+    """
+    raw = (
+        spark.read.format("image")
+        .option("dropInvalid", "false")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", candidate_glob())
+        .load(folder)
+    )
+    image = F.col("image")
+    # The source reports URL-encoded origins such as file:///a%20b.png; '+' is literal in them.
+    origin = F.url_decode(F.replace(image["origin"], F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(origin, r"^file://(?=/)", "file:")
+    ok = image["height"] >= 0
+    widen = F.pandas_udf(_to_three_channels, "binary")
+    return raw.select(
+        strip_file_scheme(path).alias("source_path"),
+        F.when(ok, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
+        F.when(~ok, F.lit(UNREADABLE)).alias("error"),
+        F.when(ok, image["width"]).alias("width"),
+        F.when(ok, image["height"]).alias("height"),
+        F.when(ok, F.lit(3)).alias("n_channels"),
+        F.when(ok, widen(image["nChannels"], image["width"], image["height"], image["data"])).alias("data"),
+    )

@@ -1,6 +1,7 @@
 """Image codecs and pixel transforms: round trips, brute-force answers and properties."""
 
 import datetime as dt
+import os
 import struct
 import zlib
 
@@ -232,3 +233,27 @@ def test_results_do_not_depend_on_partitioning_or_batch_size(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert results[0] == results[1]
+
+
+def test_folder_decoding_with_the_jvm_source_matches_the_listing_path(spark, scratch_dir):
+    from pixlake.sources.files import read_drop_folder
+
+    folder = os.path.join(scratch_dir, "drop")
+    os.makedirs(os.path.join(folder, "sub dir"))
+    files = {
+        "a b+c.png": codecs.encode_png(_pattern(7, 5, 1)),
+        "sub dir/grey.PNG": codecs.encode_png(_pattern(6, 4, 2)[..., 0]),
+        "alpha.png": _png_rgba(_pattern(5, 5, 3), 4),
+        "pic.bmp": _bmp(_pattern(4, 3, 4)),
+        "junk.jpg": b"not an image",
+    }
+    for name, data in files.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(data)
+    jvm = {r.source_path: r for r in frames.decode_folder(spark, folder).collect()}
+    listed = {r.source_path: r for r in frames.decode_images(read_drop_folder(spark, folder)).collect()}
+    assert set(jvm) == set(listed) == {os.path.join(folder, n) for n in files}
+    for path, r in listed.items():
+        other = jvm[path]
+        assert (other.status, other.width, other.height) == (r.status, r.width, r.height), path
+        assert other.data == r.data, path

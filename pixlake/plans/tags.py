@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixlake.functions.tags import structural_tags as shape_tags
 from pixlake.operators import dedup, embedding, stats, tagging
 from pixlake.plans._sql import is_json_object, parsed_ts, structural, tags_list
 from pixlake.sources.tables import read_table, shared_work_dir
@@ -20,15 +21,13 @@ _TS = parsed_ts("timestamp")
 
 def structural_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shape and resolution tags of every staged manifest row from its processed size."""
-    from pixlake.functions.tags import structural_tags as tags_of
-
     stage = read_table(spark, tables_dir, "stage_manifests")
     return stage.select(
         "image_id",
         "source_path",
         "processed_width",
         "processed_height",
-        tags_of("processed_width", "processed_height").alias("struct_tags"),
+        shape_tags("processed_width", "processed_height").alias("struct_tags"),
     )
 
 

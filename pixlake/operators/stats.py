@@ -12,7 +12,7 @@ import hashlib
 import json
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixlake.functions.paths import folder_of
@@ -20,6 +20,7 @@ from pixlake.functions.runs import sanitize_run_id
 from pixlake.functions.tags import parse_scores, parse_tags, structural_tags, valid_json_array, valid_json_object
 from pixlake.functions.times import utc_month
 from pixlake.operators.dedup import dedup_latest, with_parsed_timestamp
+from pixlake.sources.versioned import LINEAGE_SCHEMA
 
 OK = "ok"
 ERROR = "error"
@@ -83,6 +84,38 @@ def lineage_from_published(published: DataFrame, input_manifest: str, config: Ma
     )
 
 
+def lineage_metrics() -> list[Column]:
+    """The lineage figures of one run as aggregates that can be observed while its rows are written."""
+    return [
+        *status_counts(),
+        F.min("pipeline_version").alias("pipeline_version"),
+        F.max("timestamp").alias("timestamp"),
+        F.min("model_backend").alias("captioning_backend"),
+        F.min("model_name").alias("model_name"),
+        F.min("tagging_backend").alias("tagging_backend"),
+    ]
+
+
+def lineage_from_metrics(
+    spark: SparkSession, run_id: str, metrics: Mapping, input_manifest: str, config: Mapping
+) -> DataFrame:
+    """One lineage record built from observed metrics (no second pass over the data)."""
+    row = {
+        "pipeline_version": metrics.get("pipeline_version"),
+        "timestamp": metrics.get("timestamp"),
+        "captioning_backend": metrics.get("captioning_backend"),
+        "model_name": metrics.get("model_name"),
+        "tagging_backend": metrics.get("tagging_backend"),
+        "input_manifest": input_manifest,
+        "total_images": int(metrics.get("total_images") or 0),
+        "ok_count": int(metrics.get("ok_count") or 0),
+        "error_count": int(metrics.get("error_count") or 0),
+        "config_hash": config_fingerprint(config),
+        "run_id": run_id,
+    }
+    return spark.createDataFrame([tuple(row[f.name] for f in LINEAGE_SCHEMA.fields)], LINEAGE_SCHEMA)
+
+
 def compare_runs(lineage: DataFrame, dag_runs: DataFrame) -> DataFrame:
     """Each run's change against the previous run in scheduler order.
 

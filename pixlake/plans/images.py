@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 
 from pixlake.functions.paths import folder_of
 from pixlake.functions.runs import sanitize_run_id_py
-from pixlake.operators import captioning, stats, tagging, versioning
+from pixlake.operators import captioning, tagging
 from pixlake.operators.imaging import frames
 from pixlake.operators.imaging.frames import PreprocessSteps
 from pixlake.operators.schema import PREPROCESS_MANIFEST
+from pixlake.plans.publish import publish_run
 from pixlake.plans.runs import DEFAULT_CONFIG, PIPELINE_VERSION
 from pixlake.sources import files, versioned
 from pixlake.sources.tables import read_table, shared_work_dir
@@ -205,13 +206,9 @@ def run_curation(
     tagged_path = posixpath.join(out_root, "processed", run_id, "tagged")
     tagged.write.mode("overwrite").parquet(tagged_path)
     tagged = spark.read.schema(tagged.schema).parquet(tagged_path)
-    rows = versioning.prepare_run(tagged, run_id, run_time, n_inputs)
     dataset, lineage = posixpath.join(out_root, "dataset"), posixpath.join(out_root, "lineage")
-    versioned.write_versioned(rows, dataset)
-    published = versioned.read_versioned(spark, dataset, versioning.PUBLISHED_SCHEMA, run_id=run_id)
-    record = stats.lineage_from_published(published, tagged_path, DEFAULT_CONFIG)
-    versioned.write_lineage(record, lineage)
-    counts = record.select("total_images", "ok_count", "error_count").collect()
+    published = publish_run(spark, tagged, run_id, run_time, dataset, lineage, tagged_path, DEFAULT_CONFIG, n_inputs)
+    counts = versioned.read_lineage(spark, lineage).filter(F.col("run_id") == run_id).collect()
     report = {
         "run_id": run_id,
         "input_images": n_inputs,

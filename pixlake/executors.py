@@ -19,7 +19,11 @@ _SHIPPED: set[int] = set()
 
 def ship_package(spark: SparkSession) -> None:
     """Zip this package once per SparkContext and add it to every Python worker's path."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) need the package installed on the cluster.
+        return
     if id(sc) in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))

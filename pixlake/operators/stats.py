@@ -322,10 +322,12 @@ def tag_trend_by_month(history: DataFrame) -> DataFrame:
 def label_overlap(history: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Label pairs scoring at least ``threshold`` on the same row, with their support.
 
-    Scores are probabilities summing to at most 1 per row, so a row holds
-    at most ``floor(1 / threshold)`` labels above the threshold and the
-    per-row pair list is small and bounded. A sentinel pair per qualifying
-    row carries the support denominator through the same aggregation.
+    Pairs are formed within one row's own score map, which holds only the
+    row's top-k semantic labels (and, as probabilities, at most
+    ``floor(1 / threshold)`` of them reach the threshold), so the per-row
+    pair list is small; no pairs are formed across rows. A sentinel pair
+    per qualifying row carries the support denominator through the same
+    aggregation.
     """
     rows = _ok_distinct_rows(history).select(parse_scores("tag_scores").alias("scores"))
     high = rows.filter(F.col("scores").isNotNull()).select(

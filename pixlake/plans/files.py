@@ -79,3 +79,28 @@ UNION ALL
 SELECT f.processed_path, NULL AS image_hash, 'orphan' AS state FROM f
 WHERE f.processed_path NOT IN (SELECT processed_path FROM n WHERE processed_path IS NOT NULL)
 """
+
+
+def stale_processed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored processed files that only superseded staged rows still name, with their size."""
+    return files.stale_processed_files(
+        read_table(spark, tables_dir, "stage_manifests"),
+        read_table(spark, tables_dir, "dag_runs"),
+        read_table(spark, tables_dir, "processed_files"),
+    )
+
+
+STALE_PROCESSED_FILES_SQL = """
+WITH runs AS (SELECT substr(replace(replace(dag_run_id, ':', '_'), '+', '_'), 1, 64) AS run_id, logical_date
+              FROM dag_runs),
+ok AS (SELECT DISTINCT s.source_path, s.processed_path, s.run_id, r.logical_date
+       FROM stage_manifests s JOIN runs r ON r.run_id = s.run_id
+       WHERE s.status = 'ok' AND s.processed_path IS NOT NULL),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_path
+                                  ORDER BY logical_date DESC, run_id DESC) AS rn FROM ok) WHERE rn = 1),
+cand AS (SELECT o.processed_path, o.source_path, o.run_id FROM ok o JOIN latest l USING (source_path)
+         WHERE o.run_id <> l.run_id AND o.processed_path NOT IN (SELECT processed_path FROM latest))
+SELECT c.processed_path, c.source_path, c.run_id, f.length AS n_bytes
+FROM cand c JOIN processed_files f
+  ON (CASE WHEN starts_with(f.path, 'file:') THEN substr(f.path, 6) ELSE f.path END) = c.processed_path
+"""

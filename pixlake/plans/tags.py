@@ -243,7 +243,7 @@ WITH l AS (SELECT list(label ORDER BY label_idx) AS ls FROM label_vocab WHERE vo
 p AS (SELECT [ls[1 + (0 % len(ls))], ls[1 + (1 % len(ls))], ls[1 + (2 % len(ls))]] AS ks FROM l),
 m AS (SELECT list_filter(ks, lambda x, i: list_position(ks, x) = i) AS tags,
              map_from_entries(list_filter(
-                 [{'k': ks[1], 'v': 0.9}, {'k': ks[2], 'v': 0.82}, {'k': ks[3], 'v': 0.74}],
+                 [{'k': ks[1], 'v': 0.9::DOUBLE}, {'k': ks[2], 'v': 0.82::DOUBLE}, {'k': ks[3], 'v': 0.74::DOUBLE}],
                  lambda e, i: NOT list_contains(list_slice(ks, i + 1, 3), e.k))) AS tag_scores
       FROM p)
 SELECT s.image_id, s.source_path, s.status,

@@ -21,7 +21,8 @@ def scan_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SCAN_IMAGES_SQL = f"""
-SELECT path, modification_time, length, {_EXT} AS ext FROM image_files WHERE {_CANDIDATE}
+SELECT path, modification_time AT TIME ZONE 'UTC' AS modification_time, length, {_EXT} AS ext
+FROM image_files WHERE {_CANDIDATE}
 """
 
 

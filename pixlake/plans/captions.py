@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pixlake.operators import captioning, stats
 from pixlake.sources.tables import read_table, shared_work_dir
 
-# Backend used by the registered captioning jobs; model presets need their libraries on the executors.
+# Backend used by the captioning jobs over a tables folder; model presets need their libraries on the executors.
 DEFAULT_BACKEND = captioning.MOCK_NAME
 ENSEMBLE_BACKENDS = ("blip", "git")
 
@@ -58,7 +58,7 @@ FROM stage_manifests
 def caption_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Caption ok staged images through the batch model runner (one model load per worker).
 
-    The registered job runs the stand-in preset through the same runner that
+    The job runs the stand-in preset through the same runner that
     serves the pretrained presets, so batching, caching and per-row failure
     isolation are exercised without model downloads.
     """

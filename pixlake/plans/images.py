@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 # Images per Arrow batch handed to a Python worker; a 512x512 image is 768 KiB of pixels.
 IMAGE_BATCH_ROWS = 64
 
-# Scheduler run id of the registered whole-run job.
+# Scheduler run id of the whole-run job over a tables folder.
 CURATION_RUN = "manual__curation"
 
 

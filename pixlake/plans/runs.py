@@ -18,7 +18,7 @@ RUN_DEFAULTS = {
     "target_size": [512, 512],
 }
 
-# Pipeline version stamped by the registered stamping job.
+# Pipeline version stamped by the stamping job over a tables folder.
 PIPELINE_VERSION = "1.2.0"
 
 # The effective configuration fingerprinted into lineage records.

@@ -10,7 +10,7 @@ from pixlake.operators import dedup, embedding, stats, tagging
 from pixlake.plans._sql import is_json_object, parsed_ts, structural, tags_list
 from pixlake.sources.tables import read_table, shared_work_dir
 
-# Tags and minimum tag count used by the registered tag filter.
+# Tags and minimum tag count used by the tag filter over a tables folder.
 FILTER_TAGS = ("woodland", "night sky", "portrait")
 FILTER_MIN_COUNT = 2
 TOP_CONFIDENCE_N = 100
@@ -268,7 +268,7 @@ def tag_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Embedding backend of the registered embedding job; the image-text model preset needs its libraries.
+# Embedding backend of the embedding job over a tables folder; the image-text model preset needs its libraries.
 EMBED_BACKEND = "mock"
 
 

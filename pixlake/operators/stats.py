@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -176,8 +176,8 @@ def row_rule_checks() -> dict[str, Column]:
 def check_contract(history: DataFrame) -> DataFrame:
     """Violation count of every rule; evaluating the result fails when no row is ok.
 
-    One aggregate pass counts the row rules; duplicate image ids need a
-    distinct over whole rows, then a count per id.
+    One aggregate pass counts the row rules; duplicate image ids need
+    distinct whole rows (compared by fingerprint), then a count per id.
     """
     checks = row_rule_checks()
     counts = history.agg(
@@ -185,8 +185,7 @@ def check_contract(history: DataFrame) -> DataFrame:
         F.count_if(_is_ok()).alias("_ok_rows"),
     )
     dup = (
-        history.filter(F.col("image_id").isNotNull())
-        .distinct()
+        distinct_rows(history.filter(F.col("image_id").isNotNull()), ["image_id"])
         .groupBy("image_id")
         .agg((F.count("*") - 1).alias("extra"))
         .agg(F.coalesce(F.sum("extra"), F.lit(0)).cast("bigint").alias(DUPLICATE_ID_RULE))
@@ -289,14 +288,29 @@ def approx_distinct_hashes(history: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
-def _ok_distinct_rows(history: DataFrame) -> DataFrame:
-    """Ok rows with exact repeats (retried runs) collapsed."""
-    return history.filter(_is_ok()).distinct()
+def row_fingerprint(df: DataFrame) -> Column:
+    """SHA-256 of the whole row's JSON: equal rows, and in practice only equal rows, share it."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+
+
+def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of ``df`` with exact repeated rows collapsed.
+
+    Rows are compared through a fingerprint of the whole row, so the shuffle
+    carries the fingerprint and the needed columns instead of entire rows
+    (captions and tag texts stay behind).
+    """
+    return df.select(row_fingerprint(df).alias("_row"), *columns).dropDuplicates(["_row"]).drop("_row")
+
+
+def _ok_distinct_rows(history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Needed columns of the ok rows, with exact repeats (retried runs) collapsed."""
+    return distinct_rows(history.filter(_is_ok()), columns)
 
 
 def tag_stats(history: DataFrame) -> DataFrame:
     """Rows, mean and largest score per semantic tag."""
-    rows = _ok_distinct_rows(history).select(parse_scores("tag_scores").alias("scores"))
+    rows = _ok_distinct_rows(history, ["tag_scores"]).select(parse_scores("tag_scores").alias("scores"))
     return (
         rows.filter(F.col("scores").isNotNull())
         .select(F.explode("scores").alias("label", "score"))
@@ -307,7 +321,9 @@ def tag_stats(history: DataFrame) -> DataFrame:
 
 def tag_trend_by_month(history: DataFrame) -> DataFrame:
     """Rows and distinct hashes per UTC month and tag; a tag repeated within a row counts once."""
-    parsed = with_parsed_timestamp(_ok_distinct_rows(history)).filter(F.col("timestamp").isNotNull())
+    parsed = with_parsed_timestamp(_ok_distinct_rows(history, ["timestamp", "image_hash", "tags"])).filter(
+        F.col("timestamp").isNotNull()
+    )
     return (
         parsed.select(
             utc_month("timestamp").alias("month"),
@@ -329,7 +345,7 @@ def label_overlap(history: DataFrame, threshold: float = 0.3) -> DataFrame:
     per qualifying row carries the support denominator through the same
     aggregation.
     """
-    rows = _ok_distinct_rows(history).select(parse_scores("tag_scores").alias("scores"))
+    rows = _ok_distinct_rows(history, ["tag_scores"]).select(parse_scores("tag_scores").alias("scores"))
     high = rows.filter(F.col("scores").isNotNull()).select(
         F.array_sort(F.array_distinct(F.map_keys(F.map_filter("scores", lambda k, v: v >= F.lit(threshold))))).alias(
             "labels"

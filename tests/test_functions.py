@@ -151,3 +151,13 @@ def test_zero_and_null_embeddings_give_no_scores(spark):
         "processed_path string, embedding array<float>, model_name string, computed_at timestamp",
     )
     assert tagging.zero_shot_scores(df, labels).count() == 0
+
+
+def test_distinct_rows_collapses_only_exact_repeats(spark):
+    from pixlake.operators.stats import distinct_rows
+
+    rows = [("a", None, 1.0), ("a", None, 1.0), ("a", "x", 1.0), ("a", None, 2.0), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "k string, v string, n double")
+    got = sorted(distinct_rows(df, ["k"]).collect(), key=repr)
+    assert len(got) == 4
+    assert sorted(repr(tuple(r)) for r in df.distinct().select("k").collect()) == sorted(repr(tuple(r)) for r in got)

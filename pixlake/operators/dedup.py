@@ -101,9 +101,9 @@ def changed_sources(history: DataFrame) -> DataFrame:
     """Rows whose content hash differs from the previous version of the same source.
 
     Versions of a source are its distinct ok rows ordered by timestamp, then
-    run id, then hash. A run handles a source at most once, so after the
-    distinct a source has at most one version per run: the per-source
-    window is bounded by the number of runs, however many rows repeat.
+    run id, then hash. The per-source window holds a source's distinct
+    versions only (normally one per run that processed it), not its
+    repeated rows.
     """
     parsed = with_parsed_timestamp(history)
     rows = (

@@ -257,3 +257,44 @@ def test_folder_decoding_with_the_jvm_source_matches_the_listing_path(spark, scr
         other = jvm[path]
         assert (other.status, other.width, other.height) == (r.status, r.width, r.height), path
         assert other.data == r.data, path
+
+
+def _png(width, height, depth, ctype, raw_rows, extra=b"", interlace=0):
+    """Assemble a PNG from already filtered scanlines (an independent writer for the test)."""
+    chunk = lambda k, b: struct.pack(">I", len(b)) + k + b + struct.pack(">I", zlib.crc32(k + b) & 0xFFFFFFFF)
+    return (
+        codecs.PNG_SIGNATURE
+        + chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, depth, ctype, 0, 0, interlace))
+        + extra
+        + chunk(b"IDAT", zlib.compress(raw_rows))
+        + chunk(b"IEND", b"")
+    )
+
+
+def test_palette_sixteen_bit_and_one_bit_pngs():
+    chunk = lambda k, b: struct.pack(">I", len(b)) + k + b + struct.pack(">I", zlib.crc32(k + b) & 0xFFFFFFFF)
+    palette = bytes([255, 0, 0, 0, 255, 0, 0, 0, 255])  # red, green, blue
+    idx = np.array([[0, 1, 2], [2, 1, 0]], np.uint8)
+    raw = b"".join(b"\x00" + row.tobytes() for row in idx)
+    img = codecs.decode_png(_png(3, 2, 8, 3, raw, chunk(b"PLTE", palette)))
+    assert img[0, 0].tolist() == [0, 0, 255] and img[0, 1].tolist() == [0, 255, 0] and img[1, 0].tolist() == [255, 0, 0]
+
+    rgb16 = np.array([[[0x1234, 0xABCD, 0x00FF]]], dtype=">u2")
+    img = codecs.decode_png(_png(1, 1, 16, 2, b"\x00" + rgb16.tobytes()))
+    assert img[0, 0].tolist() == [0x00, 0xAB, 0x12]
+
+    bits = np.packbits(np.array([[1, 0, 1, 1, 0, 0, 1, 0, 1]], np.uint8), axis=1)
+    img = codecs.decode_png(_png(9, 1, 1, 0, b"\x00" + bits.tobytes()))
+    assert img[0, :, 0].tolist() == [255, 0, 255, 255, 0, 0, 255, 0, 255]
+
+
+def test_interlaced_png():
+    img = _pattern(10, 9, 6)
+    rgb = img[..., ::-1]
+    passes = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
+    raw = b""
+    for x0, y0, dx, dy in passes:
+        sub = rgb[y0::dy, x0::dx]
+        if sub.size:
+            raw += b"".join(b"\x00" + row.tobytes() for row in sub)
+    assert np.array_equal(codecs.decode_png(_png(10, 9, 8, 2, raw, interlace=1)), img)

@@ -1,6 +1,7 @@
 """Image codecs and pixel transforms: round trips, brute-force answers and properties."""
 
 import datetime as dt
+import math
 import os
 import struct
 import zlib
@@ -298,3 +299,48 @@ def test_interlaced_png():
         if sub.size:
             raw += b"".join(b"\x00" + row.tobytes() for row in sub)
     assert np.array_equal(codecs.decode_png(_png(10, 9, 8, 2, raw, interlace=1)), img)
+
+
+def _lanczos_coeffs(x):
+    """8 Lanczos-4 weights for fractional offset x via the angle-addition form (an independent statement)."""
+    s45 = math.sqrt(0.5)
+    cs = [(1, 0), (-s45, -s45), (0, 1), (s45, -s45), (-1, 0), (s45, s45), (0, -1), (-s45, s45)]
+    if x < 1e-7:
+        return [0, 0, 0, 1, 0, 0, 0, 0]
+    y0 = -(x + 3) * math.pi * 0.25
+    s0, c0 = math.sin(y0), math.cos(y0)
+    coeffs = []
+    for i in range(8):
+        y = -(x + 3 - i) * math.pi * 0.25
+        coeffs.append((cs[i][0] * s0 + cs[i][1] * c0) / (y * y))
+    total = sum(coeffs)
+    return [c / total for c in coeffs]
+
+
+def _resize_brute(img, w2, h2):
+    h, w, _ = img.shape
+    out = np.zeros((h2, w2, 3))
+    for oy in range(h2):
+        fy = (oy + 0.5) * h / h2 - 0.5
+        sy = math.floor(fy)
+        wy = _lanczos_coeffs(fy - sy)
+        for ox in range(w2):
+            fx = (ox + 0.5) * w / w2 - 0.5
+            sx = math.floor(fx)
+            wx = _lanczos_coeffs(fx - sx)
+            acc = np.zeros(3)
+            for i in range(8):
+                yy = min(max(sy - 3 + i, 0), h - 1)
+                for j in range(8):
+                    xx = min(max(sx - 3 + j, 0), w - 1)
+                    acc += wy[i] * wx[j] * img[yy, xx]
+            out[oy, ox] = acc
+    return np.clip(np.rint(out), 0, 255).astype(np.uint8)
+
+
+def test_lanczos_resize_matches_brute_force():
+    img = _pattern(9, 7, 3)
+    for w2, h2 in ((13, 5), (4, 11)):
+        got = kernels.resize_lanczos(img, w2, h2).astype(int)
+        want = _resize_brute(img, w2, h2).astype(int)
+        assert np.abs(got - want).max() <= 1

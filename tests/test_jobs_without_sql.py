@@ -111,3 +111,41 @@ def test_embed_images_runner(spark, tables):
     assert len(labels) == 15 and all(len(r.embedding) == embedding.MOCK_DIM for r in labels)
     with pytest.raises(ValueError):
         embedding.get_backend("nope")
+
+
+def test_model_runner_reads_files_and_isolates_failures(spark, scratch_dir):
+    # Defined inside the test so that it is shipped to the Python workers by value.
+    def size_captioner(backend):
+        # A made-up model for the test: the "caption" of an image is its file size.
+        def caption(blobs):
+            if any(len(b) == 3 for b in blobs):
+                raise ValueError("this made-up model rejects 3-byte files")
+            return [f"{len(b)} bytes" for b in blobs]
+
+        return caption
+
+    paths = []
+    for i, data in enumerate([b"12345", b"abc", b"x" * 9]):
+        p = os.path.join(scratch_dir, f"img{i}.png")
+        with open(p, "wb") as f:
+            f.write(data)
+        paths.append(p)
+    rows = [
+        ("ok", paths[0]),
+        ("ok", paths[1]),
+        ("ok", paths[2]),
+        ("ok", os.path.join(scratch_dir, "missing.png")),
+        ("error", paths[0]),
+        (None, None),
+    ]
+    manifest = spark.createDataFrame(rows, "status string, processed_path string")
+    backend = captioning.CaptionBackend("sizes", "size-model", batch_size=2, loader=size_captioner)
+    got = [(r.processed_path, r.caption) for r in captioning.caption_with_model(manifest, backend).collect()]
+    assert got == [
+        (paths[0], "5 bytes"),
+        (paths[1], None),
+        (paths[2], "9 bytes"),
+        (os.path.join(scratch_dir, "missing.png"), None),
+        (paths[0], None),
+        (None, None),
+    ]

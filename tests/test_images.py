@@ -1,6 +1,7 @@
 """Image codecs and pixel transforms: round trips, brute-force answers and properties."""
 
 import datetime as dt
+import importlib.util
 import math
 import os
 import struct
@@ -344,3 +345,19 @@ def test_lanczos_resize_matches_brute_force():
         got = kernels.resize_lanczos(img, w2, h2).astype(int)
         want = _resize_brute(img, w2, h2).astype(int)
         assert np.abs(got - want).max() <= 1
+
+
+def test_format_and_mode_edges(spark):
+    img = _pattern(4, 3, 1)
+    if importlib.util.find_spec("PIL") is None:
+        with pytest.raises(RuntimeError, match="Pillow"):
+            codecs.encode_image(img, "JPEG")
+    with pytest.raises(ValueError):
+        codecs.encode_image(img, "GIF")
+    same, mode = kernels.convert_colorspace(img, "HSV")
+    assert mode == "BGR" and np.array_equal(same, img)
+    listing = _listing(spark, [("/in/a.png", codecs.encode_png(img))])
+    decoded = frames.decode_images(listing)
+    assert frames.resize_images(decoded, None, None) is decoded
+    kept = frames.convert_colorspace(decoded, "other").first()
+    assert kept.mode == "BGR" and kept.data == img.tobytes()

@@ -279,10 +279,14 @@ class _Saver:
 
 @dataclass(frozen=True)
 class PreprocessSteps:
-    """Which transforms run, in the fixed order denoise, sharpen, contrast, resize, colour conversion."""
+    """Which transforms run, in the fixed order denoise, sharpen, contrast, resize, colour conversion.
+
+    ``sharpen`` may also be ``"auto"``: an image already sharp enough (Laplacian
+    variance above the quality threshold) is not sharpened again.
+    """
 
     denoise: bool = True
-    sharpen: bool = True
+    sharpen: bool | str = True
     contrast: bool = True
     target: tuple[int, int] | None = (512, 512)
     color_mode: str = "RGB"
@@ -290,7 +294,10 @@ class PreprocessSteps:
     def apply(self, img: np.ndarray) -> tuple[np.ndarray, str]:
         if self.denoise:
             img = kernels.denoise(img)
-        if self.sharpen:
+        if self.sharpen == "auto":
+            if kernels.laplacian_variance(img) <= kernels.SHARP_ABOVE:
+                img = kernels.sharpen(img)
+        elif self.sharpen:
             img = kernels.sharpen(img)
         if self.contrast:
             img = kernels.equalize_contrast(img)

@@ -361,3 +361,13 @@ def test_format_and_mode_edges(spark):
     assert frames.resize_images(decoded, None, None) is decoded
     kept = frames.convert_colorspace(decoded, "other").first()
     assert kept.mode == "BGR" and kept.data == img.tobytes()
+
+
+def test_auto_sharpen_skips_sharp_images():
+    steps = frames.PreprocessSteps(denoise=False, sharpen="auto", contrast=False, target=None, color_mode="BGR")
+    sharp = _pattern(16, 16, 5)  # strong pixel-to-pixel changes: high Laplacian variance
+    assert kernels.laplacian_variance(sharp) > kernels.SHARP_ABOVE
+    assert np.array_equal(steps.apply(sharp)[0], sharp)
+    soft = np.tile(np.arange(16, dtype=np.uint8)[None, :, None] * 4, (16, 1, 3))
+    assert kernels.laplacian_variance(soft) <= kernels.SHARP_ABOVE
+    assert np.array_equal(steps.apply(soft)[0], kernels.sharpen(soft))

@@ -371,3 +371,27 @@ def test_auto_sharpen_skips_sharp_images():
     soft = np.tile(np.arange(16, dtype=np.uint8)[None, :, None] * 4, (16, 1, 3))
     assert kernels.laplacian_variance(soft) <= kernels.SHARP_ABOVE
     assert np.array_equal(steps.apply(soft)[0], kernels.sharpen(soft))
+
+
+def test_python_and_jvm_decoders_agree_on_stored_files(spark, sf_small, scratch_dir):
+    from pixlake.sources.files import read_drop_folder
+
+    folder = os.path.join(scratch_dir, "stored")
+    os.makedirs(folder)
+    listing = spark.read.parquet(os.path.join(sf_small, "image_files.parquet")).collect()
+    written = 0
+    for i, r in enumerate(listing):
+        ext = r.path.rsplit(".", 1)[-1]
+        if ext.lower() in ("png", "bmp", "jpg", "jpeg") and r.content:
+            with open(os.path.join(folder, f"f{i}.{ext}"), "wb") as f:
+                f.write(bytes(r.content))
+            written += 1
+    assert written > 5
+    jvm = {r.source_path: r for r in frames.decode_folder(spark, folder).collect()}
+    py = {r.source_path: r for r in frames.decode_images(read_drop_folder(spark, folder)).collect()}
+    assert set(jvm) == set(py)
+    assert any(r.status == "ok" for r in py.values())
+    for path, r in py.items():
+        other = jvm[path]
+        assert (r.status, r.width, r.height) == (other.status, other.width, other.height), path
+        assert r.data == other.data, path

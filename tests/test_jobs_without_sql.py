@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from pixlake.operators import captioning, embedding
+from pixlake.operators.stats import caption_quality
 from pixlake.plans import captions, history, tags
 
 
@@ -149,3 +150,19 @@ def test_model_runner_reads_files_and_isolates_failures(spark, scratch_dir):
         (paths[0], None),
         (None, None),
     ]
+
+
+def test_caption_quality_flags(spark):
+    rows = [
+        ("blip", "r1", "a dog on a a beach"),  # repeated word
+        ("blip", "r1", "  padded caption "),
+        ("blip", "r1", "   "),
+        ("blip", "r1", None),
+        ("blip", "r1", "x" * 1501),
+        ("git", "r1", "The the cat"),  # repeated word, case-insensitive
+    ]
+    df = spark.createDataFrame(rows, "backend string, run_id string, caption string")
+    got = {r.backend: r for r in caption_quality(df).collect()}
+    b = got["blip"]
+    assert (b.n_captions, b.n_empty, b.n_padded, b.n_repeated_word, b.n_long) == (5, 2, 2, 1, 1)
+    assert got["git"].n_repeated_word == 1

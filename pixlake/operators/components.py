@@ -1,19 +1,9 @@
-"""Connected components of the source-file / content-hash graph.
+"""Connected components of large graphs, and the identities of source files that share content.
 
-Nodes are source paths and content hashes; each manifest row is an edge.
-Labels start as the source path itself and spread by alternating two
-aggregations until nothing changes:
-
-1. every hash takes the smallest label among its sources;
-2. every source takes the smallest label among its hashes (and its own).
-
-Both are ``min`` aggregations, which Spark combines map-side, so a hash
-shared by a large share of all sources (a placeholder image) is reduced per
-map task before the shuffle; the join that hands a hash's label back to its
-sources is left to adaptive execution, which splits a skewed join key. Each
-round's labels are checkpointed to the shared checkpoint folder, so the
-plan does not grow with the number of rounds and a lost executor only
-recomputes the last round.
+Components are found by alternating two star steps until nothing changes. The large star links each node's larger
+neighbours to its smallest neighbour, the small star does the same with its smaller ones. Long chains shorten by
+about half each round, so the number of rounds grows with the logarithm of the longest chain. Each round is
+checkpointed to the shared folder, so plans stay short and a lost executor recomputes little.
 """
 
 from __future__ import annotations
@@ -23,39 +13,35 @@ from pyspark.sql import functions as F
 
 from pixlake.sources.tables import ensure_checkpoint_dir
 
-MAX_ROUNDS = 100
+
+def star_components(edges: DataFrame) -> DataFrame:
+    """``node, component``: for each node of ``edges`` (columns a, b) the smallest node that it is connected with."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
+    # Always from the larger to the smaller node.
+    links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    state = None
+    while (now := links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != state:
+        state = now
+        both = links.union(links.select("b", "a"))
+        smallest = both.groupBy("a").agg(F.min("b").alias("low"))
+        large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
+        smallest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(smallest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        links = small.union(smallest).distinct().checkpoint()
+    return nodes.join(links.withColumnRenamed("a", "node"), "node", "left").select("node", F.coalesce("b", "node").alias("component"))
 
 
 def edges_of(history: DataFrame) -> DataFrame:
     """Distinct (source_path, image_hash) edges of rows with a hash."""
-    return history.filter(F.col("image_hash").isNotNull()).select("source_path", "image_hash").distinct()
+    return history.filter("image_hash is not null and source_path is not null").select("source_path", "image_hash").distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``source_path, component`` where component is the smallest source path reachable through shared hashes."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("source_path").distinct().withColumn("label", F.col("source_path")).checkpoint()
-    for _ in range(max_rounds):
-        hash_label = (
-            edges.join(labels, "source_path").groupBy("image_hash").agg(F.min("label").alias("hash_label"))
-        )
-        pulled = (
-            edges.join(hash_label, "image_hash")
-            .groupBy("source_path")
-            .agg(F.min("hash_label").alias("pulled"))
-        )
-        updated = (
-            labels.withColumnRenamed("label", "old")
-            .join(pulled, "source_path", "left")
-            .select("source_path", F.least("old", F.coalesce("pulled", "old")).alias("label"), "old")
-            .checkpoint()
-        )
-        changed = updated.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.drop("old")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    first = edges.groupBy("image_hash").agg(F.min("source_path").alias("b"))
+    linked = edges.join(first, "image_hash").select(F.col("source_path").alias("a"), "b")
+    return star_components(linked).withColumnRenamed("node", "source_path")
 
 
 def image_identity_components(history: DataFrame) -> DataFrame:

@@ -67,15 +67,13 @@ Settle = Callable[[Shard], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def later_copies(docs: DataFrame) -> DataFrame:
-    """``doc_id`` of every document whose whole text a smaller doc_id has too."""
-    prints = docs.select("doc_id", F.xxhash64("text").alias("print"), F.length("text").alias("size")).where(
-        "doc_id is not null and size > 0"
-    )
-    first = prints.groupBy("print", "size").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return (
-        prints.join(first, ["print", "size"]).where("doc_id > first").select("doc_id").distinct()
-        .withColumn("copy", F.lit(True))
+    """``doc_id, copy``: every document whose whole text a smaller doc_id has too. Told apart by a 64-bit hash and length."""
+    first = (
+        docs.groupBy(F.xxhash64("text").alias("print"), F.length("text").alias("size"))
+        .agg(F.min("doc_id").alias("doc_id"))
+        .select("doc_id")
     )
+    return docs.where("doc_id is not null").select("doc_id").join(first, "doc_id", "left_anti").distinct().withColumn("copy", F.lit(True))
 
 
 def recurring_spans(
@@ -85,7 +83,7 @@ def recurring_spans(
     that are covered by windows which a smaller doc_id has too. Spans may overlap. ``docs`` has doc_id and text.
     An owner settles ``shard_bytes`` of segments at a time, more only if one key has more."""
     slots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.join(copies.hint("shuffle_hash"), "doc_id", "left").where("copy is null and doc_id is not null")
+    docs = docs.join(copies.hint("shuffle_hash"), "doc_id", "left").where("copy is null")
     shared = (
         docs.select("doc_id", "text")
         .mapInArrow(lambda batches: _ask(batches, windows, read, slots), ASKED)
@@ -116,7 +114,8 @@ def _slot(keys: np.ndarray, slots: int) -> np.ndarray:
 
 
 def _batch_segments(batch: pa.RecordBatch, windows: Windows, read: Reader):
-    ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+    batch = batch.filter(batch.column("doc_id").is_valid())
+    ids = batch.column("doc_id").to_numpy()
     read_batch = read(*text_bytes(batch.column("text")))
     return ids, read_batch, segments(read_batch.units, read_batch.ends, windows)
 

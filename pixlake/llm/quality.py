@@ -67,10 +67,16 @@ def fit(texts: list[str | None], bad: list[bool]) -> Evidence:
     y = np.array(bad, float)
     if not len(y) or y.min() == y.max():
         return Evidence({}, 8.0 if len(y) and y[0] else -8.0)
+    # Most words are rare. Counting them by hash first keeps them out of the index.
+    counts = np.zeros(1 << 20, np.int32)
+    slots = lambda found: np.fromiter(map(hash, found), np.int64, len(found)) % len(counts)
+    for text in texts:
+        counts[np.unique(slots(features(text)))] += 1
     index: dict[str, list[int]] = {}
     for i, text in enumerate(texts):
-        for name in features(text):
-            index.setdefault(name, []).append(i)
+        found = list(features(text))
+        for at in np.flatnonzero(counts[slots(found)] >= SEEN):
+            index.setdefault(found[at], []).append(i)
     n_bad, n_good = y.sum(), len(y) - y.sum()
     difference = {}
     for name, at in index.items():

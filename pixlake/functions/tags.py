@@ -39,24 +39,34 @@ def empty_scores() -> Column:
     return F.create_map().cast(_SCORES_SCHEMA)
 
 
+def strict_json(text: Column | str, schema: str) -> Column:
+    """Parse a whole text as JSON of one type; NULL if it is anything else or has text around it.
+
+    Spark's parser stops at the end of the first value and takes single quotes. Inside an object both are errors.
+    """
+    inside = F.concat(F.lit('{"v":'), _col(text), F.lit("}"))
+    parsed = F.from_json(inside, f"v {schema}", {"allowSingleQuotes": "false"})["v"]
+    return F.when(F.json_object_keys(inside) == F.array(F.lit("v")), parsed)
+
+
 def parse_tags(text: Column | str) -> Column:
     """JSON array of labels -> ``array<string>`` in stored order; NULL when not a JSON array."""
-    return F.from_json(_col(text), _TAGS_SCHEMA)
+    return strict_json(text, _TAGS_SCHEMA)
 
 
 def parse_scores(text: Column | str) -> Column:
     """JSON object label -> score -> ``map<string,double>``; NULL when not a JSON object."""
-    return F.from_json(_col(text), _SCORES_SCHEMA)
+    return strict_json(text, _SCORES_SCHEMA)
 
 
 def valid_json_array(text: Column | str) -> Column:
     """True when the text is a JSON array (any element types)."""
-    return F.coalesce(F.from_json(_col(text), "array<string>").isNotNull(), F.lit(False))
+    return strict_json(text, "array<string>").isNotNull()
 
 
 def valid_json_object(text: Column | str) -> Column:
     """True when the text is a JSON object (any value types)."""
-    return F.coalesce(F.from_json(_col(text), "map<string,string>").isNotNull(), F.lit(False))
+    return strict_json(text, "map<string,string>").isNotNull()
 
 
 def structural_tags(width: Column | str, height: Column | str) -> Column:

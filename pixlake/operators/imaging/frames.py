@@ -76,7 +76,8 @@ def decode_images(listing: DataFrame) -> DataFrame:
     candidates = spread(
         listing.filter(is_candidate("path")).select(strip_file_scheme("path").alias("source_path"), "content")
     )
-    decode = F.pandas_udf(_decode_batch, _DECODED)
+    # Non-deterministic, or else filters on the result would decode every image a second time.
+    decode = F.pandas_udf(_decode_batch, _DECODED).asNondeterministic()
     decoded = candidates.select("source_path", decode("content").alias("d"))
     return decoded.select(
         "source_path", "d.status", "d.error", "d.width", "d.height", "d.n_channels", "d.data"
@@ -225,11 +226,17 @@ def encode_images(decoded: DataFrame, fmt: str = "PNG") -> DataFrame:
     )
 
 
+#: Bytes of a source's name that go into its processed file's name.
+STEM_BYTES = 180
+
+
 def processed_name(source_path: str, fmt: str) -> str:
     """``<stem>_<hash>_processed.<ext>``; the short hash of the whole source path keeps equal stems apart."""
     name = source_path.rsplit("/", 1)[-1]
     stem = name.rsplit(".", 1)[0] if "." in name.lstrip(".") else name
     tag = hashlib.sha256(source_path.encode("utf-8")).hexdigest()[:10]
+    # File systems take names of 255 bytes; the hash keeps shortened names apart.
+    stem = stem.encode("utf-8")[:STEM_BYTES].decode("utf-8", "ignore")
     return f"{stem}_{tag}_processed.{codecs.extension_for(fmt)}"
 
 

@@ -155,7 +155,7 @@ ROW_RULES = (
     "scores_json",
 )
 DUPLICATE_ID_RULE = "duplicate_image_id"
-_HASH_PATTERN = r"^[0-9a-f]{64}$"
+_HASH_PATTERN = r"^[0-9a-f]{64}\z"
 
 
 def row_rule_checks() -> dict[str, Column]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pixlake.operators.imaging import frames
 from pixlake.operators.imaging.frames import PreprocessSteps
 from pixlake.operators.schema import PREPROCESS_MANIFEST
 from pixlake.plans.publish import publish_run
-from pixlake.plans.runs import DEFAULT_CONFIG, PIPELINE_VERSION
+from pixlake.plans.runs import PIPELINE_VERSION
 from pixlake.sources import files, versioned
 from pixlake.sources.tables import read_table, shared_work_dir
 
@@ -207,7 +208,10 @@ def run_curation(
     tagged.write.mode("overwrite").parquet(tagged_path)
     tagged = spark.read.schema(tagged.schema).parquet(tagged_path)
     dataset, lineage = posixpath.join(out_root, "dataset"), posixpath.join(out_root, "lineage")
-    published = publish_run(spark, tagged, run_id, run_time, dataset, lineage, tagged_path, DEFAULT_CONFIG, n_inputs)
+    settings = {
+        "preprocessing": asdict(steps), "output_format": fmt, "captioning": {"backend": caption_backend}, "tagging": {"backend": "mock"},
+    }
+    published = publish_run(spark, tagged, run_id, run_time, dataset, lineage, tagged_path, settings, n_inputs)
     counts = versioned.read_lineage(spark, lineage).filter(F.col("run_id") == run_id).collect()
     report = {
         "run_id": run_id,

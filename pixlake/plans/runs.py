@@ -239,16 +239,12 @@ CHECK_CONTRACT_SQL = (
 
 
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split the history into publishable and quarantined rows; both sides are written as tables.
-
-    One partitioned write produces both tables (``quarantined=false`` is the
-    published side, ``quarantined=true`` the quarantine), so the history is
-    read once.
-    """
+    """Split the history into publishable and quarantined rows, each written to a table of its own."""
     flagged = stats.quarantine_reason(read_table(spark, tables_dir, "dataset_rows"))
     out = shared_work_dir(spark, "quarantine-split")
-    flagged.write.mode("overwrite").partitionBy("quarantined").parquet(out)
-    back = spark.read.schema(flagged.schema).parquet(out)
+    for table, side in (("publishable", ~F.col("quarantined")), ("quarantined", F.col("quarantined"))):
+        flagged.where(side).write.parquet(f"{out}/{table}")
+    back = spark.read.schema(flagged.schema).parquet(f"{out}/publishable", f"{out}/quarantined")
     return back.select("image_id", "source_path", "status", "quarantined", "reason")
 
 

@@ -92,10 +92,11 @@ def recurring_spans(
         .groupBy("doc_id")
         .agg(F.collect_list("keys").alias("keys"))
     )
+    # Filters on the joined columns would reach below the shuffle of the texts, which could then not be used again for
+    # the result. So the tasks themselves pass over documents without shared keys.
     return (
         docs.select("doc_id", "text")
         .join(shared.hint("shuffle_hash"), "doc_id", "left")
-        .where("keys is not null")
         .mapInArrow(lambda batches: _send(batches, windows, read, slots), SENT)
         .repartitionById(slots, "slot")
         .mapInArrow(lambda batches: _settled(batches, settle, shard_bytes), SPANS)
@@ -172,6 +173,7 @@ def _by_document(docs: np.ndarray, values: np.ndarray, name: str = "keys") -> pa
 
 def _send(batches: Iterator[pa.RecordBatch], windows: Windows, read: Reader, slots: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        batch = batch.filter(batch.column("keys").is_valid())
         ids, texts, found = _batch_segments(batch, windows, read)
         keys, _ = text_bytes(batch.column("keys").flatten())
         shared = np.unique(np.frombuffer(keys.tobytes(), np.uint32))

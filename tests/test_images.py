@@ -134,8 +134,8 @@ def test_constant_image_is_unchanged():
 
 
 def test_lanczos_rows_sum_to_one_and_identity_size():
-    m = kernels._lanczos_matrix(10, 23)
-    assert np.allclose(m.sum(axis=1), 1.0)
+    _, weights = kernels.lanczos_taps(10, 23)
+    assert np.allclose(weights.sum(axis=1), 1.0)
     img = _pattern(10, 10, 4)
     assert np.array_equal(kernels.resize_lanczos(img, 10, 10), img)
 

@@ -92,16 +92,21 @@ def stale_processed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 STALE_PROCESSED_FILES_SQL = """
-WITH runs AS (SELECT substr(replace(replace(dag_run_id, ':', '_'), '+', '_'), 1, 64) AS run_id, logical_date
-              FROM dag_runs),
+WITH runs AS (SELECT substr(replace(replace(dag_run_id, ':', '_'), '+', '_'), 1, 64) AS run_id,
+                     max(logical_date) AS logical_date
+              FROM dag_runs GROUP BY 1),
 ok AS (SELECT DISTINCT s.source_path, s.processed_path, s.run_id, r.logical_date
-       FROM stage_manifests s JOIN runs r ON r.run_id = s.run_id
+       FROM stage_manifests s LEFT JOIN runs r ON r.run_id = s.run_id
        WHERE s.status = 'ok' AND s.processed_path IS NOT NULL),
-latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_path
-                                  ORDER BY logical_date DESC, run_id DESC) AS rn FROM ok) WHERE rn = 1),
-cand AS (SELECT o.processed_path, o.source_path, o.run_id FROM ok o JOIN latest l USING (source_path)
-         WHERE o.run_id <> l.run_id AND o.processed_path NOT IN (SELECT processed_path FROM latest))
-SELECT c.processed_path, c.source_path, c.run_id, f.length AS n_bytes
-FROM cand c JOIN processed_files f
-  ON (CASE WHEN starts_with(f.path, 'file:') THEN substr(f.path, 6) ELSE f.path END) = c.processed_path
+old AS (SELECT o.* FROM ok o
+        WHERE EXISTS (SELECT 1 FROM ok n WHERE n.source_path = o.source_path
+                      AND (n.logical_date > o.logical_date OR (n.logical_date = o.logical_date AND n.run_id > o.run_id)))),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY processed_path
+                                  ORDER BY logical_date DESC, run_id DESC, source_path DESC) AS rn FROM old) WHERE rn = 1),
+in_use AS (SELECT processed_path FROM (SELECT * FROM ok EXCEPT SELECT * FROM old)),
+f AS (SELECT CASE WHEN starts_with(path, 'file:') THEN substr(path, 6) ELSE path END AS processed_path,
+             max(length) AS n_bytes
+      FROM processed_files GROUP BY 1)
+SELECT l.processed_path, l.source_path, l.run_id, f.n_bytes
+FROM last l JOIN f USING (processed_path) WHERE l.processed_path NOT IN (SELECT processed_path FROM in_use)
 """

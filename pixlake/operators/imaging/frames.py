@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import hashlib
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pixlake.functions.paths import is_candidate, strip_file_scheme
 from pixlake.operators.imaging import codecs, kernels
@@ -23,7 +24,9 @@ from pixlake.sources.files import candidate_glob
 
 UNREADABLE = "unreadable"
 
-_DECODED = "struct<status:string,error:string,width:int,height:int,n_channels:int,data:binary>"
+#: Bytes of results that a task gathers before it hands them to Spark.
+BATCH_BYTES = 32 << 20
+
 _PIXELS = "struct<width:int,height:int,data:binary>"
 
 
@@ -31,28 +34,6 @@ def _image(width, height, data) -> np.ndarray:
     return np.frombuffer(data, dtype=np.uint8).reshape(int(height), int(width), 3)
 
 
-def _decode_batch(content: pd.Series) -> pd.DataFrame:
-    out = {"status": [], "error": [], "width": [], "height": [], "n_channels": [], "data": []}
-    for raw in content:
-        try:
-            img = codecs.decode_image(bytes(raw) if raw is not None else None)
-        except codecs.UnreadableImage:
-            img = None
-        if img is None:
-            for k, v in (("status", "error"), ("error", UNREADABLE)):
-                out[k].append(v)
-            for k in ("width", "height", "n_channels", "data"):
-                out[k].append(None)
-        else:
-            out["status"].append("ok")
-            out["error"].append(None)
-            out["width"].append(img.shape[1])
-            out["height"].append(img.shape[0])
-            out["n_channels"].append(3)
-            out["data"].append(img.tobytes())
-    return pd.DataFrame(out)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over at least as many tasks as the cluster has cores before CPU-heavy pixel work.
 
@@ -67,21 +48,54 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def decode_images(listing: DataFrame) -> DataFrame:
-    """Decode every candidate file of a listing; the format comes from the bytes, not the name.
+def _decoded(raw) -> np.ndarray | None:
+    """Pixels of a file's bytes, or None if they are no complete image."""
+    try:
+        return codecs.decode_image(bytes(raw) if raw is not None else None)
+    except codecs.UnreadableImage:
+        return None
+
+
+def each_image(listing: DataFrame, fn: Callable[[np.ndarray], tuple], fields: str) -> DataFrame:
+    """Decode every candidate file of a listing and apply ``fn`` to its pixels, in one pass.
 
-    Files that are not a complete PNG, BMP (or, with Pillow installed, JPEG,
-    TIFF or WEBP) become error rows with error ``unreadable``.
+    Gives ``source_path, status, error`` and ``fields`` (column definitions), whose values ``fn`` returns as a
+    tuple. The format comes from the bytes, not the name. Files that are not a complete PNG, BMP (or, with
+    Pillow installed, JPEG, TIFF or WEBP) become rows with error ``unreadable`` and NULL fields. Results leave
+    the worker in batches of about ``BATCH_BYTES``, whatever the number of rows that came in.
     """
-    candidates = spread(
-        listing.filter(is_candidate("path")).select(strip_file_scheme("path").alias("source_path"), "content")
-    )
-    # Non-deterministic, or else filters on the result would decode every image a second time.
-    decode = F.pandas_udf(_decode_batch, _DECODED).asNondeterministic()
-    decoded = candidates.select("source_path", decode("content").alias("d"))
-    return decoded.select(
-        "source_path", "d.status", "d.error", "d.width", "d.height", "d.n_channels", "d.data"
-    )
+    candidates = spread(listing.filter(is_candidate("path")).select(strip_file_scheme("path").alias("source_path"), "content"))
+    schema = StructType.fromDDL(f"source_path string, status string, error string, {fields}")
+    nothing = (None,) * (len(schema) - 3)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows, size = [], 0
+            for source, raw in zip(batch["source_path"], batch["content"]):
+                img = _decoded(raw)
+                values = nothing if img is None else fn(img)
+                rows.append((source, "ok", None, *values) if img is not None else (source, "error", UNREADABLE, *values))
+                size += sum(memoryview(v).nbytes for v in values if isinstance(v, (bytes, np.ndarray)))
+                if size > BATCH_BYTES:
+                    yield pd.DataFrame(rows, columns=schema.names)
+                    rows, size = [], 0
+            yield pd.DataFrame(rows, columns=schema.names)
+
+    return candidates.mapInPandas(run, schema)
+
+
+def _channels(img: np.ndarray) -> int:
+    return 1 if img.ndim == 2 else img.shape[2]
+
+
+def decode_images(listing: DataFrame, step: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """Pixels of every candidate file, after ``step`` if one is given; see :func:`each_image`."""
+
+    def pixels(img: np.ndarray) -> tuple:
+        img = step(img) if step else img
+        return img.shape[1], img.shape[0], _channels(img), img.tobytes()
+
+    return each_image(listing, pixels, "width int, height int, n_channels int, data binary")
 
 
 def _pixel_udf(fn: Callable[[np.ndarray], np.ndarray]):
@@ -158,34 +172,16 @@ def convert_colorspace(decoded: DataFrame, mode: str = "RGB") -> DataFrame:
     )
 
 
-def normalize_pixels(decoded: DataFrame) -> DataFrame:
-    """Per-channel standardised float vector (R, G, B within each pixel) of every ok image."""
-
-    @F.pandas_udf("array<float>")
-    def normalise(width: pd.Series, height: pd.Series, data: pd.Series) -> pd.Series:
-        return pd.Series(
-            [None if d is None else kernels.normalize(_image(w, h, d)) for w, h, d in zip(width, height, data)],
-            dtype=object,
-        )
-
-    ok = decoded.filter(F.col("status") == "ok")
-    return ok.select("source_path", normalise("width", "height", "data").alias("values"))
-
+def normalize_pixels(listing: DataFrame) -> DataFrame:
+    """Per-channel standardised float vector (R, G, B within each pixel) of every readable image of a listing."""
+    values = each_image(listing, lambda img: (kernels.normalize(img),), "values array<float>")
+    return values.filter(F.col("status") == "ok").select("source_path", "values")
 
-def image_quality(decoded: DataFrame) -> DataFrame:
-    """Laplacian-variance sharpness, score and verdict of every ok image."""
 
-    @F.pandas_udf("double")
-    def lap_var(width: pd.Series, height: pd.Series, data: pd.Series) -> pd.Series:
-        return pd.Series(
-            [None if d is None else kernels.laplacian_variance(_image(w, h, d)) for w, h, d in zip(width, height, data)],
-            dtype="float64",
-        )
-
-    scored = decoded.filter(F.col("status") == "ok").select(
-        "source_path", lap_var("width", "height", "data").alias("lap_var")
-    )
-    return scored.select(
+def image_quality(listing: DataFrame) -> DataFrame:
+    """Laplacian-variance sharpness, score and verdict of every readable image of a listing."""
+    scored = each_image(listing, lambda img: (float(kernels.laplacian_variance(img)),), "lap_var double")
+    return scored.filter(F.col("status") == "ok").select(
         "source_path",
         "lap_var",
         F.least(F.col("lap_var") / F.lit(kernels.QUALITY_SCALE), F.lit(1.0)).alias("score"),
@@ -247,25 +243,6 @@ def _filesystem(folder: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def write_files(encoded: DataFrame, out_dir: str) -> DataFrame:
-    """Save every encoded image under ``out_dir`` and record its path as ``processed_path``.
-
-    Each file is written under a temporary name and then renamed, so a
-    reader never sees a partial file under a final name; rerunning writes
-    the same names again. Rows without bytes get a NULL path.
-    """
-
-    @F.pandas_udf("string")
-    def save(source_path: pd.Series, fmt: pd.Series, data: pd.Series) -> pd.Series:
-        saver = _Saver(out_dir)
-        return pd.Series(
-            [None if d is None else saver.save(src, f, bytes(d)) for src, f, d in zip(source_path, fmt, data)],
-            dtype=object,
-        )
-
-    return encoded.withColumn("processed_path", save("source_path", "format", "encoded"))
-
-
 class _Saver:
     """Writes processed files under one folder: temporary name first, then an atomic rename."""
 
@@ -313,35 +290,18 @@ class PreprocessSteps:
         return kernels.convert_colorspace(img, self.color_mode)
 
 
-def preprocess_images(decoded: DataFrame, steps: PreprocessSteps = PreprocessSteps()) -> DataFrame:
-    """All enabled transforms fused into one pass over each image; adds ``mode`` (the channel layout)."""
+#: Decodes only, so that files are saved as they came.
+UNCHANGED = PreprocessSteps(denoise=False, sharpen=False, contrast=False, target=None, color_mode="BGR")
 
-    @F.pandas_udf("struct<width:int,height:int,n_channels:int,mode:string,data:binary>")
-    def run(width: pd.Series, height: pd.Series, data: pd.Series) -> pd.DataFrame:
-        out = {"width": [], "height": [], "n_channels": [], "mode": [], "data": []}
-        for w, h, d in zip(width, height, data):
-            if d is None or pd.isna(w):
-                for k in out:
-                    out[k].append(None)
-                continue
-            img, mode = steps.apply(_image(w, h, d))
-            out["width"].append(img.shape[1])
-            out["height"].append(img.shape[0])
-            out["n_channels"].append(1 if img.ndim == 2 else 3)
-            out["mode"].append(mode)
-            out["data"].append(img.tobytes())
-        return pd.DataFrame(out)
 
-    res = run("width", "height", "data")
-    return decoded.withColumn("_p", res).withColumns(
-        {
-            "width": F.col("_p.width"),
-            "height": F.col("_p.height"),
-            "n_channels": F.col("_p.n_channels"),
-            "mode": F.col("_p.mode"),
-            "data": F.col("_p.data"),
-        }
-    ).drop("_p")
+def preprocess_images(listing: DataFrame, steps: PreprocessSteps = PreprocessSteps()) -> DataFrame:
+    """All enabled transforms of every candidate file in one pass; ``mode`` is the channel layout of ``data``."""
+
+    def run(img: np.ndarray) -> tuple:
+        img, mode = steps.apply(img)
+        return img.shape[1], img.shape[0], _channels(img), mode, img.tobytes()
+
+    return each_image(listing, run, "width int, height int, n_channels int, mode string, data binary")
 
 
 _PROCESSED = (
@@ -371,10 +331,7 @@ def process_files(
         saver = _Saver(out_dir)
         for src, raw in zip(source_path, content):
             began = time.perf_counter()
-            try:
-                img = codecs.decode_image(bytes(raw) if raw is not None else None)
-            except codecs.UnreadableImage:
-                img = None
+            img = _decoded(raw)
             if img is None:
                 row = ("error", UNREADABLE, None, None, None, None, None, None, None, None)
             else:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import posixpath
+from collections.abc import Callable
 from dataclasses import asdict
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,7 +15,7 @@ from pyspark.sql.types import StructType
 from pixlake.functions.paths import folder_of
 from pixlake.functions.runs import sanitize_run_id_py
 from pixlake.operators import captioning, tagging
-from pixlake.operators.imaging import frames
+from pixlake.operators.imaging import codecs, frames, kernels
 from pixlake.operators.imaging.frames import PreprocessSteps
 from pixlake.operators.schema import PREPROCESS_MANIFEST
 from pixlake.plans.publish import publish_run
@@ -23,76 +25,64 @@ from pixlake.sources.tables import read_table, shared_work_dir
 
 log = logging.getLogger(__name__)
 
-# Images per Arrow batch handed to a Python worker; a 512x512 image is 768 KiB of pixels.
-IMAGE_BATCH_ROWS = 64
-
 # Scheduler run id of the whole-run job over a tables folder.
 CURATION_RUN = "manual__curation"
 
 
-def limit_arrow_batch(spark: SparkSession, rows: int = IMAGE_BATCH_ROWS) -> None:
-    """Lower ``spark.sql.execution.arrow.maxRecordsPerBatch`` so a batch of images fits in a worker."""
-    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current > rows:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
-
-
 def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    limit_arrow_batch(spark)
     return read_table(spark, tables_dir, "image_files")
 
 
-def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return frames.decode_images(_listing(spark, tables_dir))
-
-
 def decode_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every candidate file decoded to 3-channel B, G, R pixels with its size, or an error row."""
-    return _decoded(spark, tables_dir)
+    return frames.decode_images(_listing(spark, tables_dir))
 
 
 def convert_colorspace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded image in RGB channel order."""
-    out = frames.convert_colorspace(_decoded(spark, tables_dir).filter(F.col("status") == "ok"), "RGB")
-    return out.select("source_path", "mode", "n_channels", "data")
+    out = frames.decode_images(_listing(spark, tables_dir), lambda img: kernels.convert_colorspace(img, "RGB")[0])
+    return out.filter(F.col("status") == "ok").select("source_path", F.lit("RGB").alias("mode"), "n_channels", "data")
+
+
+def _transformed(spark: SparkSession, tables_dir: str, step: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    return frames.decode_images(_listing(spark, tables_dir), step).select("source_path", "width", "height", "data")
 
 
 def sharpen_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded image sharpened with a 3x3 unsharp mask; error rows keep NULL data."""
-    return frames.sharpen_images(_decoded(spark, tables_dir)).select("source_path", "width", "height", "data")
+    return _transformed(spark, tables_dir, kernels.sharpen)
 
 
 def resize_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded image resized to 512x512; error rows keep NULL data."""
-    return frames.resize_images(_decoded(spark, tables_dir), 512, 512).select("source_path", "width", "height", "data")
+    return _transformed(spark, tables_dir, lambda img: kernels.resize_lanczos(img, 512, 512))
 
 
 def denoise_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded image denoised with colour non-local means."""
-    return frames.denoise_images(_decoded(spark, tables_dir)).select("source_path", "width", "height", "data")
+    return _transformed(spark, tables_dir, kernels.denoise)
 
 
 def equalize_contrast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded image with its lightness contrast equalised."""
-    return frames.equalize_contrast(_decoded(spark, tables_dir)).select("source_path", "width", "height", "data")
+    return _transformed(spark, tables_dir, kernels.equalize_contrast)
 
 
 def normalize_pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ok image as a standardised float vector."""
-    return frames.normalize_pixels(_decoded(spark, tables_dir))
+    return frames.normalize_pixels(_listing(spark, tables_dir))
 
 
 def image_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sharpness score and blur verdict of every ok image."""
-    return frames.image_quality(_decoded(spark, tables_dir))
+    return frames.image_quality(_listing(spark, tables_dir))
 
 
 def image_quality_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean sharpness score and blurry count per source folder."""
-    scored = frames.image_quality(_decoded(spark, tables_dir))
     return (
-        scored.withColumn("folder", folder_of("source_path"))
-        .groupBy("folder")
+        frames.image_quality(_listing(spark, tables_dir))
+        .groupBy(folder_of("source_path").alias("folder"))
         .agg(
             F.count("*").alias("n_images"),
             F.avg("score").alias("mean_score"),
@@ -103,23 +93,23 @@ def image_quality_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preprocess_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded image through denoise, sharpen, contrast, resize and RGB conversion in one pass."""
-    out = frames.preprocess_images(_decoded(spark, tables_dir), PreprocessSteps())
+    out = frames.preprocess_images(_listing(spark, tables_dir), PreprocessSteps())
     return out.select("source_path", "status", "width", "height", "n_channels", "mode", "data")
 
 
 def encode_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded image encoded as PNG; error rows get NULL bytes."""
-    return frames.encode_images(_decoded(spark, tables_dir), "PNG").select("source_path", "format", "encoded")
+    encoded = frames.each_image(_listing(spark, tables_dir), lambda img: (codecs.encode_image(img, "PNG", "BGR"),), "encoded binary")
+    return encoded.select("source_path", F.lit("PNG").alias("format"), "encoded")
 
 
 def write_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ok image encoded as PNG and saved under a fresh output folder, with the path it went to."""
-    encoded = frames.encode_images(_decoded(spark, tables_dir).filter(F.col("status") == "ok"), "PNG")
     out_dir = shared_work_dir(spark, "processed-images")
-    written = frames.write_files(encoded, out_dir).select("source_path", "processed_path")
+    saved = frames.process_files(_listing(spark, tables_dir), frames.UNCHANGED, out_dir)
     # Save the record once: the file writes run in this one action, later reads use the table.
     record = posixpath.join(out_dir, "written_paths")
-    written.write.mode("overwrite").parquet(record)
+    saved.filter(F.col("status") == "ok").select("source_path", "processed_path").write.mode("overwrite").parquet(record)
     return spark.read.parquet(record)
 
 
@@ -143,7 +133,6 @@ def preprocess_collection_frame(
     ``out_dir/manifest`` and read back, so the image work runs exactly once
     however many actions follow.
     """
-    limit_arrow_batch(spark)
     processed = frames.process_files(listing, steps, posixpath.join(out_dir, "images"), fmt, keep)
     ok = F.col("status") == "ok"
     ident = F.sha2(F.concat_ws("/", F.lit(run_id), F.col("source_path")), 256)

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from pixlake.plans import files, history, publish, tags
+from pixlake.plans import files, history, images, publish, tags
 
 
 def _plan(df) -> str:
@@ -49,3 +49,15 @@ def test_backend_filter_reaches_the_scan(spark, tables):
 def test_scan_reads_only_needed_columns(spark, tables):
     plan = _plan(files.scan_images(spark, tables))
     assert "content" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [images.decode_images, images.convert_colorspace, images.sharpen_images, images.normalize_pixels, images.image_quality,
+     images.image_quality_by_folder, images.preprocess_images, images.encode_images],
+)
+def test_pixels_are_decoded_and_transformed_in_one_python_step(spark, tables, job):
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    plan = _plan(job(spark, tables))
+    assert plan.count("MapInPandas") == 1 and "ArrowEvalPython" not in plan
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == batch

@@ -47,3 +47,10 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(130)] + [(500, 500), (600, 601)], "a long, b long")
     got = {r.node: r.component for r in star_components(edges).collect()}
     assert got == {**dict.fromkeys(range(131), 0), 500: 500, 600: 600, 601: 600}
+
+
+def test_denoising_in_strips_equals_denoising_at_once(monkeypatch):
+    img = np.random.default_rng(3).integers(0, 256, (37, 23, 3)).astype(np.uint8)
+    whole = kernels.denoise(img)
+    monkeypatch.setattr(kernels, "STRIP_VALUES", 1)
+    assert (kernels.denoise(img) == whole).all()

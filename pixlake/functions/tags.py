@@ -39,14 +39,22 @@ def empty_scores() -> Column:
     return F.create_map().cast(_SCORES_SCHEMA)
 
 
+def _inside(text: Column | str) -> Column:
+    return F.concat(F.lit('{"v":'), _col(text), F.lit("}"))
+
+
+def valid_json(text: Column | str) -> Column:
+    """True when the whole text is one JSON value of any type."""
+    return F.coalesce(F.json_object_keys(_inside(text)) == F.array(F.lit("v")), F.lit(False))
+
+
 def strict_json(text: Column | str, schema: str) -> Column:
     """Parse a whole text as JSON of one type; NULL if it is anything else or has text around it.
 
     Spark's parser stops at the end of the first value and takes single quotes. Inside an object both are errors.
     """
-    inside = F.concat(F.lit('{"v":'), _col(text), F.lit("}"))
-    parsed = F.from_json(inside, f"v {schema}", {"allowSingleQuotes": "false"})["v"]
-    return F.when(F.json_object_keys(inside) == F.array(F.lit("v")), parsed)
+    parsed = F.from_json(_inside(text), f"v {schema}", {"allowSingleQuotes": "false"})["v"]
+    return F.when(valid_json(text), parsed)
 
 
 def parse_tags(text: Column | str) -> Column:

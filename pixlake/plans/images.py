@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import posixpath
 from collections.abc import Callable
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +14,12 @@ from pyspark.sql.types import StructType
 
 from pixlake.functions.paths import folder_of
 from pixlake.functions.runs import sanitize_run_id_py
-from pixlake.operators import captioning, tagging
+from pixlake.operators import captioning, embedding, tagging
 from pixlake.operators.imaging import codecs, frames, kernels
 from pixlake.operators.imaging.frames import PreprocessSteps
 from pixlake.operators.schema import PREPROCESS_MANIFEST
 from pixlake.plans.publish import publish_run
-from pixlake.plans.runs import PIPELINE_VERSION
+from pixlake.plans.runs import PIPELINE_VERSION, parse_run_conf_frame
 from pixlake.sources import files, versioned
 from pixlake.sources.tables import read_table, shared_work_dir
 
@@ -179,26 +179,34 @@ def run_curation(
     caption_backend: str = captioning.MOCK_NAME,
     steps: PreprocessSteps = PreprocessSteps(),
     fmt: str = "PNG",
+    tagger: str = tagging.MOCK_BACKEND,
+    embedder: str = "clip",
+    device: str | None = None,
 ) -> tuple[DataFrame, dict]:
     """One whole run: validate, preprocess, caption, tag, version and report.
 
     Returns the published rows of the run and a report with the input count,
     the status counts and the output location. Each stage's output is
     written and read back before the next stage, so every image is decoded,
-    processed and captioned once.
+    processed and captioned once. ``tagger`` ``clip`` tags with the image-text
+    model ``embedder``; ``device`` is where the models run. Unknown names
+    fail before any image is read.
     """
+    captioning.get_backend(caption_backend, device)
+    embedding.check_tagger(tagger)
+    embedding.get_backend(embedder, device)
     n_inputs = files.validate_inputs(listing).collect()[0].n_images
     run_id = sanitize_run_id_py(dag_run_id)
     manifest = preprocess_collection_frame(spark, listing, run_id, posixpath.join(out_root, "processed", run_id), steps, fmt)
-    captioned = captioning.caption_manifest(manifest, caption_backend)
-    labels = [lab.label for lab in tagging.load_vocabulary(label_vocab, "default")]
-    tagged = tagging.tag_manifest_mock(captioned, labels).withColumn("tagging_duration_ms", F.lit(0).cast("bigint"))
+    captioned = captioning.caption_manifest(manifest, caption_backend, device)
+    tagged = embedding.tag_images(captioned, label_vocab, tagger, embedder, device).withColumn("tagging_duration_ms", F.lit(0).cast("bigint"))
     tagged_path = posixpath.join(out_root, "processed", run_id, "tagged")
     tagged.write.mode("overwrite").parquet(tagged_path)
     tagged = spark.read.schema(tagged.schema).parquet(tagged_path)
     dataset, lineage = posixpath.join(out_root, "dataset"), posixpath.join(out_root, "lineage")
     settings = {
-        "preprocessing": asdict(steps), "output_format": fmt, "captioning": {"backend": caption_backend}, "tagging": {"backend": "mock"},
+        "preprocessing": asdict(steps), "output_format": fmt, "captioning": {"backend": caption_backend, "device": device},
+        "tagging": {"backend": tagger, "model": embedder if tagger == tagging.SEMANTIC_BACKEND else None},
     }
     published = publish_run(spark, tagged, run_id, run_time, dataset, lineage, tagged_path, settings, n_inputs)
     counts = versioned.read_lineage(spark, lineage).filter(F.col("run_id") == run_id).collect()
@@ -214,6 +222,25 @@ def run_curation(
     return published, report
 
 
+def run_triggered(
+    spark: SparkSession, listing: DataFrame, label_vocab: DataFrame, dag_runs: DataFrame, run_key: int, out_root: str,
+    steps: PreprocessSteps = PreprocessSteps(), **settings,
+) -> tuple[DataFrame, dict]:
+    """:func:`run_curation` for one scheduler run, with the input folder, caption model, device and size that it was triggered with.
+
+    Further ``settings`` go to :func:`run_curation`. Overrides that are not JSON fail before any image is read.
+    """
+    trigger = dag_runs.filter(F.col("run_key") == run_key)
+    run, logical_date = parse_run_conf_frame(trigger).first(), trigger.select("logical_date").first()
+    if run is None or not run.conf_ok:
+        raise ValueError(f"scheduler run {run_key} is unknown or its overrides are not JSON")
+    target = None if run.target_width is None or run.target_height is None else (run.target_width, run.target_height)
+    return run_curation(
+        spark, files.scan_images(listing, run.raw_images_dir), label_vocab, run.run_id, logical_date[0], out_root,
+        run.captioning_backend, replace(steps, target=target), device=run.device, **settings,
+    )
+
+
 def run_image_curation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole chain over the drop-folder listing as one run, with stand-in caption and tag backends."""
     listing = _listing(spark, tables_dir)

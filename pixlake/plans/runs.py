@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixlake.functions.runs import sanitize_run_id
+from pixlake.functions.tags import valid_json
 from pixlake.operators import schema, stats
 from pixlake.plans._sql import is_json_array, is_json_object, parsed_ts, sanitized
 from pixlake.sources.tables import read_table, shared_work_dir
@@ -46,8 +47,8 @@ def parse_run_conf_frame(dag_runs: DataFrame) -> DataFrame:
     """Effective settings of every scheduler run from its JSON trigger overrides and the defaults."""
     conf = F.col("conf")
     keys = F.json_object_keys(conf)
-    conf_ok = conf.isNull() | keys.isNotNull()
-    usable = conf.isNotNull() & keys.isNotNull()
+    conf_ok = conf.isNull() | valid_json(conf)
+    usable = valid_json(conf) & keys.isNotNull()
 
     def text(key: str, default):
         value = F.get_json_object(conf, f"$.{key}")
@@ -86,7 +87,7 @@ SELECT run_key, {sanitized('dag_run_id')} AS run_id,
             THEN CAST(json_extract(conf, '$.target_size[0]') AS INTEGER) ELSE 512 END AS target_width,
        CASE WHEN usable AND list_contains(json_keys(conf), 'target_size')
             THEN CAST(json_extract(conf, '$.target_size[1]') AS INTEGER) ELSE 512 END AS target_height,
-       conf IS NULL OR usable AS conf_ok
+       conf IS NULL OR json_valid(conf) AS conf_ok
 FROM r
 """
 

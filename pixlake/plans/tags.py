@@ -273,6 +273,12 @@ EMBED_BACKEND = "mock"
 
 
 def embed_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Embed every ok staged image (one vector per processed path) with the chosen image-text backend."""
-    stage = read_table(spark, tables_dir, "stage_manifests")
-    return embedding.embed_images(stage, EMBED_BACKEND).select("processed_path", "model_name", "embedding", "computed_at")
+    """Embed every ok staged image (one vector per processed path) and every label text with one image-text model.
+
+    ``processed_path`` is NULL for labels, ``vocab`` and ``label`` are NULL for images.
+    """
+    images = embedding.embed_images(read_table(spark, tables_dir, "stage_manifests"), EMBED_BACKEND)
+    labels = embedding.embed_labels(read_table(spark, tables_dir, "label_vocab"), EMBED_BACKEND, None)
+    return images.unionByName(labels, allowMissingColumns=True).select(
+        "processed_path", "vocab", "label", "model_name", "embedding", "computed_at"
+    )

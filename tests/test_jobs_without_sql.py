@@ -100,7 +100,9 @@ def test_tag_manifest_agrees_with_top_tags_and_structural(spark, tables):
 
 
 def test_embed_images_runner(spark, tables):
-    rows = tags.embed_images(spark, tables).collect()
+    embedded = tags.embed_images(spark, tables).collect()
+    rows = [r for r in embedded if r.label is None]
+    assert len(embedded) - len(rows) == spark.read.parquet(os.path.join(tables, "label_vocab.parquet")).count()
     stage = spark.read.parquet(os.path.join(tables, "stage_manifests.parquet"))
     expected = {r.processed_path for r in stage.filter("status = 'ok'").select("processed_path").distinct().collect()}
     assert {r.processed_path for r in rows} == expected

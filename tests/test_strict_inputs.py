@@ -8,6 +8,7 @@ import pytest
 from pixlake.functions.tags import parse_tags, valid_json_object
 from pixlake.operators.components import star_components
 from pixlake.operators.imaging import codecs, frames, kernels
+from pixlake.plans.runs import parse_run_conf_frame
 from pixlake.sources.files import scan_images
 
 
@@ -54,3 +55,11 @@ def test_denoising_in_strips_equals_denoising_at_once(monkeypatch):
     whole = kernels.denoise(img)
     monkeypatch.setattr(kernels, "STRIP_VALUES", 1)
     assert (kernels.denoise(img) == whole).all()
+
+
+def test_trigger_overrides_must_be_json_as_a_whole(spark):
+    # Overrides made up for the test.
+    confs = ['{"device": "gpu"}', '{"device": "gpu"} x', "[]", "", None]
+    runs = spark.createDataFrame([(i, f"r{i}", c) for i, c in enumerate(confs)], "run_key int, dag_run_id string, conf string")
+    got = [(r.device, r.conf_ok) for r in parse_run_conf_frame(runs).orderBy("run_key").collect()]
+    assert got == [("gpu", True), ("cpu", False), ("cpu", True), ("cpu", False), ("cpu", True)]

@@ -47,7 +47,7 @@ def _spelled(numbers: np.ndarray, length: int) -> str:
 
 
 def repeated_phrases(shard: Shard, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Segment, first word and number of words of each occurrence of a phrase that a smaller document has."""
+    """Segment, first word and number of words of each run covered by phrases that a smaller document has."""
     batch = _read(shard.text, np.cumsum(shard.size))
     _, word = np.unique(batch.units, return_inverse=True)
     counts = np.diff(batch.ends, prepend=0)
@@ -82,7 +82,10 @@ def repeated_phrases(shard: Shard, window: int = WINDOW) -> tuple[np.ndarray, np
     of = np.searchsorted(batch.ends, start, "right")
     covered = (start + window <= batch.ends[of]) & (smallest[found[:, 1]] < shard.doc[of])
     start, of = start[covered], of[covered]
-    return of, start - first[of], np.full(len(of), window)
+    # Occurrences come in order; neighbours make one run.
+    new = np.flatnonzero(np.append(True, (np.diff(start) != 1) | (np.diff(of) != 0)))[: len(start)]
+    windows = np.diff(np.append(new, len(start)))
+    return of[new], (start - first[of])[new], windows + window - 1
 
 
 def with_repeated_phrases(docs: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ def drop_bad(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies: three-word n-grams, similarity 0.9."""
-    return jaccard.keep_one_of_each(docs)
+    """One document of each group of near copies: five-word n-grams, similarity 0.8."""
+    return jaccard.keep_one_of_each(docs, 5, 80)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A text is split into sentences, each normalised to lower-case words. Known licence sentences become identifiers, and
 a licence is found where the identifiers of its rule stand in order, with no other known sentence between them. Unknown
-sentences between them don't matter. All steps are array functions on the row itself, so no text is shuffled.
+sentences between them don't matter. Comment markers before the lines, such as ``*``, ``#`` or ``//``,
+don't matter either. All steps are array functions on the row itself, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -25,14 +26,22 @@ SENTENCES = {
     "gpl3-notice": "this work is licensed under the gnu general public license version 3",
     "gpl-program": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl2-program": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl3-version": "either version 3 of the license or at your option any later version",
+    "gpl3-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl2-version": "either version 2 of the license or at your option any later version",
+    "gpl2-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by-notice": "licensed under cc by 4 0",
+    "cc-by-work": "this work is licensed under a creative commons attribution 4 0 international license",
     "cc-by-sa-notice": "licensed under cc by sa 4 0",
+    "cc-by-sa-work": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
     "cc-by-nc-notice": "licensed under cc by nc 4 0",
+    "cc-by-nc-work": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
     "unlicense-grant": "this is free and unencumbered software released into the public domain",
 }
 
@@ -41,19 +50,23 @@ RULES = {
     "MIT": [["mit-notice"], ["mit-notice-2"], ["mit-grant", "mit-condition"]],
     "ISC": [["isc-grant"]],
     "Apache-2.0": [["apache-notice"], ["apache-notice-2", "apache-use"]],
-    "GPL-3.0": [["gpl3-notice"], ["gpl-program"]],
-    "GPL-2.0": [["gpl2-program"]],
+    "GPL-3.0": [["gpl3-notice"], ["gpl-program"], ["gpl3-terms"], ["gpl-terms", "gpl3-version"]],
+    "GPL-2.0": [["gpl2-program"], ["gpl2-terms"], ["gpl-terms", "gpl2-version"]],
     "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
     "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]],
     "MPL-2.0": [["mpl-notice"]],
-    "CC-BY-4.0": [["cc-by-notice"]],
-    "CC-BY-SA-4.0": [["cc-by-sa-notice"]],
-    "CC-BY-NC-4.0": [["cc-by-nc-notice"]],
+    "CC-BY-4.0": [["cc-by-notice"], ["cc-by-work"]],
+    "CC-BY-SA-4.0": [["cc-by-sa-notice"], ["cc-by-sa-work"]],
+    "CC-BY-NC-4.0": [["cc-by-nc-notice"], ["cc-by-nc-work"]],
     "Unlicense": [["unlicense-grant"]],
 }
 
-#: A sentence ends at a colon, semicolon or stop before white space, or where a blank line, list item or text ends.
-SENTENCE_END = r"[.:;!?]+(?=\s|$)|\n\s*\n|\n\s*(?=[-*#]|\d+[.)])"
+#: Comment markers that would end a sentence or count as its words; normalising drops the others.
+COMMENT = r"(?m)^[ \t]*(?:[.:;!]+(?=\s)|(?:REM|rem|dnl)\b)"
+#: A sentence ends at a colon, semicolon or stop before white space, but not within "v. 2", and at a line without words.
+SENTENCE_END = r"[.:;!?]+(?=\s|$)(?!(?<=\b[vV]\.)\W+\d)|\n[^\p{L}\p{N}\n]*\n"
+#: Where a sentence without a stop may end: before a list item, or with its line.
+WEAK_ENDS = [r"\n\s*(?=[-*#]|\d+[.)])", r"\n"]
 
 
 def known_sentences(text: str | Column, sentences: dict[str, str]) -> Column:
@@ -62,9 +75,11 @@ def known_sentences(text: str | Column, sentences: dict[str, str]) -> Column:
     known = F.array(*(F.lit(s) for s in sentences.values()))
     names = F.array(*(F.lit(s) for s in sentences))
     # Only sentences with a word that licences use are normalised; the others can't be known.
-    likely = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(_common_words(sentences)))
-    # A notice without a stop may stand on a line between others.
-    parts = F.flatten(F.transform(likely, lambda s: F.when(F.array_contains(known, normal(s)), F.array(s)).otherwise(F.split(s, "\n"))))
+    parts = F.filter(F.split(F.regexp_replace(text, COMMENT, ""), SENTENCE_END), lambda s: s.rlike(_common_words(sentences)))
+    # The marks of list items also stand before the lines of comments, so they only divide what isn't one known sentence.
+    divided = lambda end: lambda s: F.when(F.array_contains(known, normal(s)), F.array(s)).otherwise(F.split(s, end))
+    for end in WEAK_ENDS:
+        parts = F.flatten(F.transform(parts, divided(end)))
     places = F.filter(F.transform(parts, lambda s: F.array_position(known, normal(s))), lambda at: at > 0)
     return F.coalesce(F.transform(places, lambda at: F.element_at(names, at.cast("int"))), F.array().cast("array<string>"))
 
@@ -81,10 +96,17 @@ def _common_words(sentences: dict[str, str]) -> str:
 
 def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: dict[str, list[list[str]]] = RULES) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): ``doc_id, sentence_ids, licences`` (sorted). NULL and unlicensed texts have empty arrays."""
-    joined = F.concat(F.lit("|"), F.array_join("sentence_ids", "|"), F.lit("|"))
-    shown = [
-        F.when(F.greatest(*(joined.contains(f"|{'|'.join(r)}|") for r in ways), F.lit(False)), F.lit(name)) for name, ways in sorted(rules.items())
-    ]
+    joined = F.concat(F.lit("|"), F.array_join("sentence_ids", "||"), F.lit("|"))
+    marks = {name: [f"|{'||'.join(way)}|" for way in ways] for name, ways in sorted(rules.items())}
+
+    def stands(mark: str) -> Column:
+        """Whether a sequence stands there by itself, not only as part of another licence's longer one."""
+        rest = joined
+        for longer in sorted({m for ms in marks.values() for m in ms if mark in m and m != mark}, key=len, reverse=True):
+            rest = F.replace(rest, F.lit(longer), F.lit(" "))
+        return rest.contains(mark)
+
+    shown = [F.when(F.greatest(*map(stands, ms), F.lit(False)), F.lit(name)) for name, ms in marks.items()]
     return docs.select("doc_id", known_sentences("text", sentences).alias("sentence_ids")).withColumn("licences", F.array_compact(F.array(*shown)))
 
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pixlake.llm.columns import grouped
 from pixlake.sources.tables import ensure_checkpoint_dir, read_table
 
 #: Vectors that the centroids are fitted on.
@@ -149,10 +150,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         if len(listed) and len(asking):
             ids, own = listed["vec_id"].to_numpy(), asking["vec_id"].to_numpy()
             matrix, rows = (_matrix(t["vector"].combine_chunks()) for t in (listed, asking))
+            # Rows of one vec_id stand together and count once, with their best score.
+            order = np.argsort(ids, kind="stable")
+            matrix, (ids, ends) = matrix[order], grouped(ids[order])
+            starts = np.append(0, ends[:-1])
             found = []
             for query, row in zip(own, rows, strict=True):
-                scores = np.where(ids == query, -np.inf, (matrix * row).sum(1))
-                best = np.lexsort((ids, -scores))[: k + 1]
+                scores = np.where(ids == query, -np.inf, np.maximum.reduceat((matrix * row).sum(1), starts))
+                best = np.lexsort((ids, -scores))[:k]
                 best = best[np.isfinite(scores[best])]
                 found.append((np.full(len(best), query), ids[best], scores[best]))
             out = [np.concatenate(x) for x in zip(*found, strict=True)]

@@ -34,3 +34,10 @@ def test_odd_vectors(spark):
     got = neighbours.nearest(vectors, vectors.where("vec_id in (0, 2, 3)")).collect()
     assert sorted((r["rank"], r.vec_id, r.score) for r in got) == [(1, 1, 1.0), (2, 8, 1.0), (3, 6, -1.0)]
     assert neighbours.nearest(vectors.limit(0), vectors).count() == 0
+
+
+def test_repeated_ids_leave_room_for_others(spark):
+    rows = [(0, [1.0, 0.0], "a")] + [(1, [x, 0.0], "b") for x in (3.0, 5.0, 4.0, 5.0, 5.0)] + [(2, [2.0, 0.0], "c"), (3, [1.0, 0.0], "d")]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    got = neighbours.nearest(vectors, vectors.where("vec_id = 0"), 2).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in got) == [(1, 1, 5.0), (2, 2, 2.0)]

@@ -1,9 +1,5 @@
-"""Image decoding, pixel transforms, encoding and file writing as Spark column operations.
+"""Image decoding, pixel transforms, encoding and file writing.
 
-Pixel work runs in vectorised (Arrow-batched) pandas UDFs: each call gets a
-batch of rows, and within the batch each image is processed with numpy. The
-UDFs are row-to-row, so they never shuffle, and they only receive the
-columns they need (size and bytes), never whole rows. Set
-``spark.sql.execution.arrow.maxRecordsPerBatch`` so that one batch of images
-fits in a Python worker's memory (see :func:`pixlake.plans.images.limit_arrow_batch`).
+Spark's image source decodes; each transform is a short numpy function that runs on Arrow batches, row to row, so pixels are
+never shuffled.
 """

@@ -1,8 +1,6 @@
-"""DataFrame-level image operators built on :mod:`codecs` and :mod:`kernels`.
+"""Image operators over listings of files: every job decodes an image once and works on its pixels in one Python step.
 
-A *decoded* DataFrame has ``source_path, status, error, width, height,
-n_channels, data`` with ``data`` the raw pixels row-major in B, G, R order.
-Error rows carry NULL size and data and pass through every transform.
+Pixels are arrays of height x width x 3 bytes in B, G, R order. Error rows carry NULL sizes and data.
 """
 
 from __future__ import annotations
@@ -11,77 +9,48 @@ import hashlib
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixlake.functions.paths import is_candidate, strip_file_scheme
-from pixlake.operators.imaging import codecs, kernels
-from pixlake.sources.files import candidate_glob
+from pixlake.operators.imaging import codecs, kernels, stored
 
 UNREADABLE = "unreadable"
 
 #: Bytes of results that a task gathers before it hands them to Spark.
 BATCH_BYTES = 32 << 20
 
-_PIXELS = "struct<width:int,height:int,data:binary>"
-
-
-def _image(width, height, data) -> np.ndarray:
-    return np.frombuffer(data, dtype=np.uint8).reshape(int(height), int(width), 3)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least as many tasks as the cluster has cores before CPU-heavy pixel work.
-
-    A large listing already scans into many partitions and is left alone; a
-    listing held in a few files would otherwise run all its images in one
-    or two Python workers.
-    """
-    # A few tasks per core even out images of very different sizes.
-    target = 4 * df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def _decoded(raw) -> np.ndarray | None:
-    """Pixels of a file's bytes, or None if they are no complete image."""
-    try:
-        return codecs.decode_image(bytes(raw) if raw is not None else None)
-    except codecs.UnreadableImage:
-        return None
-
-
-def each_image(listing: DataFrame, fn: Callable[[np.ndarray], tuple], fields: str) -> DataFrame:
-    """Decode every candidate file of a listing and apply ``fn`` to its pixels, in one pass.
+def each_image(listing: DataFrame, fn: Callable[[str, np.ndarray], tuple], fields: str) -> DataFrame:
+    """Apply ``fn`` to the name and the pixels of every candidate file of a listing.
 
     Gives ``source_path, status, error`` and ``fields`` (column definitions), whose values ``fn`` returns as a
-    tuple. The format comes from the bytes, not the name. Files that are not a complete PNG, BMP (or, with
-    Pillow installed, JPEG, TIFF or WEBP) become rows with error ``unreadable`` and NULL fields. Results leave
-    the worker in batches of about ``BATCH_BYTES``, whatever the number of rows that came in.
+    tuple. Files that are not a complete PNG, BMP, JPEG or TIFF become rows with error ``unreadable`` and NULL
+    fields. Results leave the worker in batches of about ``BATCH_BYTES``, whatever the number of rows that came in.
     """
-    candidates = spread(listing.filter(is_candidate("path")).select(strip_file_scheme("path").alias("source_path"), "content"))
     schema = StructType.fromDDL(f"source_path string, status string, error string, {fields}")
     nothing = (None,) * (len(schema) - 3)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows, size = [], 0
-            for source, raw in zip(batch["source_path"], batch["content"]):
-                img = _decoded(raw)
-                values = nothing if img is None else fn(img)
-                rows.append((source, "ok", None, *values) if img is not None else (source, "error", UNREADABLE, *values))
+            for source, height, width, channels, data in batch.itertuples(index=False):
+                if data is None:
+                    rows.append((source, "error", UNREADABLE, *nothing))
+                    continue
+                values = fn(source, stored.three_channels(data, int(height), int(width), int(channels)))
+                rows.append((source, "ok", None, *values))
                 size += sum(memoryview(v).nbytes for v in values if isinstance(v, (bytes, np.ndarray)))
                 if size > BATCH_BYTES:
                     yield pd.DataFrame(rows, columns=schema.names)
                     rows, size = [], 0
             yield pd.DataFrame(rows, columns=schema.names)
 
-    return candidates.mapInPandas(run, schema)
+    return stored.pixels(listing.filter(is_candidate("path"))).mapInPandas(run, schema)
 
 
 def _channels(img: np.ndarray) -> int:
@@ -91,96 +60,22 @@ def _channels(img: np.ndarray) -> int:
 def decode_images(listing: DataFrame, step: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """Pixels of every candidate file, after ``step`` if one is given; see :func:`each_image`."""
 
-    def pixels(img: np.ndarray) -> tuple:
+    def pixels(_source: str, img: np.ndarray) -> tuple:
         img = step(img) if step else img
         return img.shape[1], img.shape[0], _channels(img), img.tobytes()
 
     return each_image(listing, pixels, "width int, height int, n_channels int, data binary")
 
 
-def _pixel_udf(fn: Callable[[np.ndarray], np.ndarray]):
-    @F.pandas_udf(_PIXELS)
-    def apply(width: pd.Series, height: pd.Series, data: pd.Series) -> pd.DataFrame:
-        ws, hs, ds = [], [], []
-        for w, h, d in zip(width, height, data):
-            if d is None or pd.isna(w) or pd.isna(h):
-                ws.append(None)
-                hs.append(None)
-                ds.append(None)
-                continue
-            out = fn(_image(w, h, d))
-            hs.append(out.shape[0])
-            ws.append(out.shape[1])
-            ds.append(out.tobytes())
-        return pd.DataFrame({"width": ws, "height": hs, "data": ds})
-
-    return apply
-
-
-def map_pixels(decoded: DataFrame, fn: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Apply a per-image numpy transform to the ``width, height, data`` of every row."""
-    out = _pixel_udf(fn)("width", "height", "data")
-    return decoded.withColumn("_p", out).withColumns(
-        {"width": F.col("_p.width"), "height": F.col("_p.height"), "data": F.col("_p.data")}
-    ).drop("_p")
-
-
-def sharpen_images(decoded: DataFrame) -> DataFrame:
-    """Unsharp-mask every image; sizes never change."""
-    return map_pixels(decoded, kernels.sharpen)
-
-
-def resize_images(decoded: DataFrame, width: int | None = 512, height: int | None = 512) -> DataFrame:
-    """Resize every image to exactly ``width x height`` with Lanczos interpolation; a NULL target skips the step."""
-    if width is None or height is None:
-        return decoded
-    if width <= 0 or height <= 0:
-        raise ValueError("target size must be positive")
-    return map_pixels(decoded, lambda img: kernels.resize_lanczos(img, width, height))
-
-
-def denoise_images(decoded: DataFrame, strength: float = kernels.DENOISE_STRENGTH) -> DataFrame:
-    """Colour non-local-means denoising of every image."""
-    return map_pixels(decoded, lambda img: kernels.denoise(img, strength, strength))
-
-
-def equalize_contrast(decoded: DataFrame, clip: float = kernels.CLAHE_CLIP, tiles: int = kernels.CLAHE_TILES) -> DataFrame:
-    """Contrast-limited adaptive histogram equalisation on lightness; colour untouched."""
-    return map_pixels(decoded, lambda img: kernels.equalize_contrast(img, clip, tiles))
-
-
-def convert_colorspace(decoded: DataFrame, mode: str = "RGB") -> DataFrame:
-    """Reorder to ``RGB`` or reduce to ``GRAY`` (one byte per pixel); other modes keep B, G, R."""
-
-    @F.pandas_udf("binary")
-    def convert(width: pd.Series, height: pd.Series, data: pd.Series) -> pd.Series:
-        res = []
-        for w, h, d in zip(width, height, data):
-            if d is None or pd.isna(w):
-                res.append(None)
-            else:
-                res.append(kernels.convert_colorspace(_image(w, h, d), mode)[0].tobytes())
-        return pd.Series(res, dtype=object)
-
-    resolved = kernels.convert_colorspace(np.zeros((1, 1, 3), np.uint8), mode)[1]
-    return decoded.withColumns(
-        {
-            "data": convert("width", "height", "data"),
-            "mode": F.when(F.col("data").isNotNull(), F.lit(resolved)),
-            "n_channels": F.when(F.col("data").isNotNull(), F.lit(1 if resolved == "GRAY" else 3)),
-        }
-    )
-
-
 def normalize_pixels(listing: DataFrame) -> DataFrame:
     """Per-channel standardised float vector (R, G, B within each pixel) of every readable image of a listing."""
-    values = each_image(listing, lambda img: (kernels.normalize(img),), "values array<float>")
+    values = each_image(listing, lambda _, img: (kernels.normalize(img),), "values array<float>")
     return values.filter(F.col("status") == "ok").select("source_path", "values")
 
 
 def image_quality(listing: DataFrame) -> DataFrame:
     """Laplacian-variance sharpness, score and verdict of every readable image of a listing."""
-    scored = each_image(listing, lambda img: (float(kernels.laplacian_variance(img)),), "lap_var double")
+    scored = each_image(listing, lambda _, img: (float(kernels.laplacian_variance(img)),), "lap_var double")
     return scored.filter(F.col("status") == "ok").select(
         "source_path",
         "lap_var",
@@ -192,36 +87,6 @@ def image_quality(listing: DataFrame) -> DataFrame:
     )
 
 
-def encode_images(decoded: DataFrame, fmt: str = "PNG") -> DataFrame:
-    """Encode every image to file bytes (``PNG``, ``JPEG`` or ``WEBP``); error rows get NULL bytes.
-
-    Pixels are taken as B, G, R unless a ``mode`` column says RGB or GRAY,
-    so colours are never swapped in the file.
-    """
-    fmt = fmt.upper()
-    if fmt not in ("PNG", "JPEG", "JPG", "WEBP"):
-        raise ValueError(f"unsupported output format '{fmt}'")
-    mode_col = F.col("mode") if "mode" in decoded.columns else F.lit("BGR")
-
-    @F.pandas_udf("binary")
-    def encode(width: pd.Series, height: pd.Series, data: pd.Series, mode: pd.Series) -> pd.Series:
-        res = []
-        for w, h, d, m in zip(width, height, data, mode):
-            if d is None or pd.isna(w):
-                res.append(None)
-                continue
-            if m == "GRAY":
-                px = np.frombuffer(d, np.uint8).reshape(int(h), int(w))
-                res.append(codecs.encode_image(px, fmt))
-            else:
-                res.append(codecs.encode_image(_image(w, h, d), fmt, "RGB" if m == "RGB" else "BGR"))
-        return pd.Series(res, dtype=object)
-
-    return decoded.withColumns(
-        {"format": F.lit(fmt), "encoded": encode("width", "height", "data", mode_col)}
-    )
-
-
 #: Bytes of a source's name that go into its processed file's name.
 STEM_BYTES = 180
 
@@ -236,19 +101,12 @@ def processed_name(source_path: str, fmt: str) -> str:
     return f"{stem}_{tag}_processed.{codecs.extension_for(fmt)}"
 
 
-def _filesystem(folder: str):
-    import pyarrow.fs as pafs
-
-    uri = folder if "://" in folder else "file://" + folder.removeprefix("file:")
-    return pafs.FileSystem.from_uri(uri)
-
-
 class _Saver:
     """Writes processed files under one folder: temporary name first, then an atomic rename."""
 
     def __init__(self, out_dir: str):
         self.out_dir = out_dir.rstrip("/")
-        self.fs, base = _filesystem(out_dir)
+        self.fs, base = stored.filesystem(out_dir)
         self.base = base.rstrip("/")
         self.fs.create_dir(self.base, recursive=True)
 
@@ -261,6 +119,11 @@ class _Saver:
         return f"{self.out_dir}/{name}"
 
 
+@lru_cache(maxsize=4)
+def _saver(out_dir: str) -> _Saver:
+    return _Saver(out_dir)
+
+
 @dataclass(frozen=True)
 class PreprocessSteps:
     """Which transforms run, in the fixed order denoise, sharpen, contrast, resize, colour conversion.
@@ -297,7 +160,7 @@ UNCHANGED = PreprocessSteps(denoise=False, sharpen=False, contrast=False, target
 def preprocess_images(listing: DataFrame, steps: PreprocessSteps = PreprocessSteps()) -> DataFrame:
     """All enabled transforms of every candidate file in one pass; ``mode`` is the channel layout of ``data``."""
 
-    def run(img: np.ndarray) -> tuple:
+    def run(_source: str, img: np.ndarray) -> tuple:
         img, mode = steps.apply(img)
         return img.shape[1], img.shape[0], _channels(img), mode, img.tobytes()
 
@@ -305,98 +168,31 @@ def preprocess_images(listing: DataFrame, steps: PreprocessSteps = PreprocessSte
 
 
 _PROCESSED = (
-    "struct<status:string,error:string,original_width:int,original_height:int,"
-    "processed_width:int,processed_height:int,processed_path:string,file_size_bytes:bigint,"
-    "image_hash:string,processing_duration_ms:bigint>"
+    "original_width int, original_height int, processed_width int, processed_height int, processed_path string, "
+    "file_size_bytes bigint, image_hash string, processing_duration_ms bigint"
 )
 
 
 def process_files(
     listing: DataFrame, steps: PreprocessSteps, out_dir: str, fmt: str = "PNG", keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Decode, transform, encode and save every candidate file in one pass per image.
+    """Transform, encode and save every candidate file in one pass per image.
 
-    Adds ``source_path`` and the columns of :data:`_PROCESSED`. Pixels and
-    encoded bytes never leave the Python worker: the file is written there
-    and only its path, size and SHA-256 come back to Spark.
+    Gives ``source_path, status, error``, the columns of :data:`_PROCESSED` and those named in ``keep``. Encoded
+    bytes never leave the Python worker: the file is written there and only its path, size and SHA-256 come back.
     """
     fmt = fmt.upper()
     codecs.extension_for(fmt)
 
-    @F.pandas_udf(_PROCESSED)
-    def run(source_path: pd.Series, content: pd.Series) -> pd.DataFrame:
-        keys = ("status", "error", "original_width", "original_height", "processed_width", "processed_height",
-                "processed_path", "file_size_bytes", "image_hash", "processing_duration_ms")
-        out = {k: [] for k in keys}
-        saver = _Saver(out_dir)
-        for src, raw in zip(source_path, content):
-            began = time.perf_counter()
-            img = _decoded(raw)
-            if img is None:
-                row = ("error", UNREADABLE, None, None, None, None, None, None, None, None)
-            else:
-                done, mode = steps.apply(img)
-                data = codecs.encode_image(done, fmt, "RGB" if mode == "RGB" else "BGR")
-                path = saver.save(src, fmt, data)
-                elapsed = int((time.perf_counter() - began) * 1000)
-                row = ("ok", None, img.shape[1], img.shape[0], done.shape[1], done.shape[0], path, len(data),
-                       hashlib.sha256(data).hexdigest(), elapsed)
-            for k, v in zip(keys, row):
-                out[k].append(v)
-        return pd.DataFrame(out)
-
-    candidates = spread(
-        listing.filter(is_candidate("path")).select(
-            strip_file_scheme("path").alias("source_path"), "content", *keep
-        )
-    )
-    return candidates.select("source_path", *keep, run("source_path", "content").alias("p")).select(
-        "source_path", *keep, "p.*"
-    )
-
-
-def _to_three_channels(n_channels: pd.Series, width: pd.Series, height: pd.Series, data: pd.Series) -> pd.Series:
-    out = []
-    for n, w, h, d in zip(n_channels, width, height, data):
-        if d is None or pd.isna(n) or n < 1:
-            out.append(None)
-            continue
-        px = np.frombuffer(d, dtype=np.uint8).reshape(int(h), int(w), int(n))
-        if n == 1:
-            px = np.repeat(px, 3, axis=2)
-        elif n >= 4:
-            px = px[..., :3]
-        out.append(np.ascontiguousarray(px).tobytes())
-    return pd.Series(out, dtype=object)
-
-
-def decode_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode a live folder tree with Spark's JVM ``image`` source (JPEG, PNG, BMP, TIFF, ...).
-
-    Gives the same columns as :func:`decode_images`. The JVM decoder marks
-    files it cannot read with a height of -1; those become error rows.
-    Grey and alpha images are brought to three B, G, R channels. File
-    sources skip names starting with ``_`` or ``.``.
-    """
-    raw = (
-        spark.read.format("image")
-        .option("dropInvalid", "false")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", candidate_glob())
-        .load(folder)
-    )
-    image = F.col("image")
-    # The source reports URL-encoded origins such as file:///a%20b.png; '+' is literal in them.
-    origin = F.url_decode(F.replace(image["origin"], F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(origin, r"^file://(?=/)", "file:")
-    ok = image["height"] >= 0
-    widen = F.pandas_udf(_to_three_channels, "binary")
-    return raw.select(
-        strip_file_scheme(path).alias("source_path"),
-        F.when(ok, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
-        F.when(~ok, F.lit(UNREADABLE)).alias("error"),
-        F.when(ok, image["width"]).alias("width"),
-        F.when(ok, image["height"]).alias("height"),
-        F.when(ok, F.lit(3)).alias("n_channels"),
-        F.when(ok, widen(image["nChannels"], image["width"], image["height"], image["data"])).alias("data"),
-    )
+    def save(source: str, img: np.ndarray) -> tuple:
+        began = time.perf_counter()
+        done, mode = steps.apply(img)
+        data = codecs.encode_image(done, fmt, "RGB" if mode == "RGB" else "BGR")
+        path = _saver(out_dir).save(source, fmt, data)
+        elapsed = int((time.perf_counter() - began) * 1000)
+        return (img.shape[1], img.shape[0], done.shape[1], done.shape[0], path, len(data), hashlib.sha256(data).hexdigest(), elapsed)
+
+    processed = each_image(listing, save, _PROCESSED)
+    if not keep:
+        return processed
+    return processed.join(listing.select(strip_file_scheme("path").alias("source_path"), *keep), "source_path")

@@ -99,7 +99,7 @@ def preprocess_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded image encoded as PNG; error rows get NULL bytes."""
-    encoded = frames.each_image(_listing(spark, tables_dir), lambda img: (codecs.encode_image(img, "PNG", "BGR"),), "encoded binary")
+    encoded = frames.each_image(_listing(spark, tables_dir), lambda _, img: (codecs.encode_image(img, "PNG", "BGR"),), "encoded binary")
     return encoded.select("source_path", F.lit("PNG").alias("format"), "encoded")
 
 

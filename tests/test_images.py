@@ -9,9 +9,9 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from pixlake.operators.imaging import codecs, frames, kernels
+from pixlake.operators.imaging import codecs, frames, kernels, stored
+from pixlake.sources.files import read_drop_folder
 
 
 def _pattern(w, h, seed):
@@ -64,46 +64,48 @@ def _png_rgba(img_bgr, filt):
     )
 
 
-def test_png_round_trip_keeps_pixels_and_colour_order():
-    img = _pattern(13, 9, 5)
-    encoded = codecs.encode_png(img, "BGR")
-    assert np.array_equal(codecs.decode_image(encoded), img)
-    # The file holds true colours: the first stored sample is red.
-    raw = zlib.decompress(encoded[encoded.index(b"IDAT") + 4 : -16])
-    assert raw[1] == img[0, 0, 2]
+def _decoded(spark, files: dict[str, bytes]) -> dict[str, np.ndarray | None]:
+    rows = frames.decode_images(_listing(spark, list(files.items()))).collect()
+    assert len(rows) == len(files)
+    assert all((r.status == "ok") == (r.data is not None) == (r.error is None) for r in rows)
+    return {r.source_path: r.data and np.frombuffer(r.data, np.uint8).reshape(r.height, r.width, 3) for r in rows}
 
 
-@pytest.mark.parametrize("filt", [0, 1, 2, 3, 4])
-def test_png_filters_and_alpha(filt):
-    img = _pattern(11, 7, filt)
-    assert np.array_equal(codecs.decode_png(_png_rgba(img, filt)), img)
-
-
-def test_grey_png_is_replicated():
-    grey = _pattern(6, 5, 1)[..., 0]
-    img = codecs.decode_image(codecs.encode_png(grey))
-    assert img.shape == (5, 6, 3) and all(np.array_equal(img[..., c], grey) for c in range(3))
-
-
-def test_bmp_bottom_up_with_padding():
-    img = _pattern(7, 5, 3)
-    assert np.array_equal(codecs.decode_image(_bmp(img)), img)
+def test_stored_bytes_are_decoded_whatever_their_name(spark):
+    img, grey = _pattern(11, 7, 5), _pattern(6, 5, 1)[..., 0]
+    palette = _chunk(b"PLTE", bytes([255, 0, 0, 0, 255, 0, 0, 0, 255]))  # red, green, blue
+    indexed = _png(3, 1, 8, 3, b"\x00\x00\x01\x02", palette)
+    long_name = "/in/" + "é" * 120 + "/_a+b%20 c.png"
+    files = {f"/in/filter{f}.jpg": _png_rgba(img, f) for f in range(5)} | {
+        "/in/a.png": codecs.encode_png(img, "BGR"), "/in/b.tif": _bmp(img), "/in/grey.png": codecs.encode_png(grey),
+        "/in/indexed.png": indexed, long_name: codecs.encode_png(img),
+    }
+    found = _decoded(spark, files)
+    assert found.pop("/in/grey.png").tolist() == np.repeat(grey[..., None], 3, axis=2).tolist()
+    assert found.pop("/in/indexed.png").tolist() == [[[0, 0, 255], [0, 255, 0], [255, 0, 0]]]
+    assert all(np.array_equal(pixels, img) for pixels in found.values())
+
+
+def test_incomplete_files_are_unreadable(spark):
+    # Made-up files, most of them cut short.
+    good = codecs.encode_png(_pattern(8, 8, 1))
+    bad = [
+        b"", b"notes: not an image", good[:-20], good[:50], _bmp(_pattern(8, 8, 1))[:-10], b"RIFF\x10\x00\x00\x00WEBPVP8 junk", b"\x00\x00\x08\x01\xff",
+        codecs.PNG_SIGNATURE + b"\0" * 30, codecs.PNG_SIGNATURE + _chunk(b"IHDR", struct.pack(">III", 1, 1, 0)) + _chunk(b"IEND", b""),
+    ]
+    found = _decoded(spark, {f"/in/{i}.png": data for i, data in enumerate(bad)})
+    assert [name for name, pixels in found.items() if pixels is not None] == []
 
 
-@pytest.mark.parametrize(
-    "data",
-    [
-        b"",
-        b"notes: not an image",
-        codecs.encode_png(_pattern(8, 8, 1))[:-20],
-        _bmp(_pattern(8, 8, 1))[:-10],
-        b"RIFF\x10\x00\x00\x00WEBPVP8 junk",
-        b"\x89PNG\r\n\x1a\n" + b"\0" * 30,
-    ],
-)
-def test_bad_files_are_unreadable(data):
-    with pytest.raises(codecs.UnreadableImage):
-        codecs.decode_image(data)
+def test_gallery_exports_are_decoded(spark, sf_mid):
+    """JPEG and TIFF exports too; a JPEG that lacks its end is unreadable."""
+    gallery = spark.read.parquet(os.path.join(sf_mid, "gallery_files.parquet"))
+    rows = frames.decode_images(gallery).select("source_path", "status").collect()
+    content = {r.path.removeprefix("file:"): bytes(r.content) for r in gallery.select("path", "content").collect()}
+    ok = {kind: {r.status for r in rows if content[r.source_path].startswith(kind) and content[r.source_path].rstrip(b"\0").endswith(end)}
+          for kind, end in ((b"\xff\xd8", b"\xff\xd9"), (b"II*", b""), (b"MM\0*", b""))}
+    assert ok[b"\xff\xd8"] == {"ok"} and "ok" in ok[b"II*"] | ok[b"MM\0*"]
+    assert all(r.status == "error" for r in rows if content[r.source_path][:2] == b"\xff\xd8" and b"\xff\xd9" not in content[r.source_path])
 
 
 def _sharpen_brute(img):
@@ -206,21 +208,6 @@ def test_decode_images_job(spark):
     assert rows["/in/empty.tif"].data is None
 
 
-def test_pixel_jobs_keep_error_rows_and_sizes(spark):
-    listing = _listing(spark, [("/in/a.png", codecs.encode_png(_pattern(9, 6, 2))), ("/in/bad.png", b"bad")])
-    decoded = frames.decode_images(listing)
-    sharp = {r.source_path: r for r in frames.sharpen_images(decoded).collect()}
-    assert (sharp["/in/a.png"].width, sharp["/in/a.png"].height) == (9, 6)
-    assert sharp["/in/bad.png"].data is None
-    resized = frames.resize_images(decoded, 20, 10).filter(F.col("status") == "ok").first()
-    assert (resized.width, resized.height, len(resized.data)) == (20, 10, 600)
-    grey = frames.convert_colorspace(decoded, "GRAY").filter(F.col("status") == "ok").first()
-    assert grey.n_channels == 1 and len(grey.data) == 54
-    encoded = frames.encode_images(decoded).collect()
-    back = [r for r in encoded if r.source_path == "/in/a.png"][0].encoded
-    assert np.array_equal(codecs.decode_image(bytes(back)), _pattern(9, 6, 2))
-
-
 def test_results_do_not_depend_on_partitioning_or_batch_size(spark):
     rows = [(f"/in/{i}.png", codecs.encode_png(_pattern(6 + i % 5, 4 + i % 3, i))) for i in range(24)]
     listing = _listing(spark, rows)
@@ -229,36 +216,32 @@ def test_results_do_not_depend_on_partitioning_or_batch_size(spark):
     try:
         for parts, batch in ((1, "1000"), (7, "3")):
             spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
-            decoded = frames.decode_images(listing.repartition(parts))
-            sharp = frames.sharpen_images(decoded).select("source_path", "data")
+            sharp = frames.decode_images(listing.repartition(parts), kernels.sharpen)
             results.append(sorted((r.source_path, bytes(r.data)) for r in sharp.collect()))
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert results[0] == results[1]
 
 
-def test_folder_decoding_with_the_jvm_source_matches_the_listing_path(spark, scratch_dir):
-    from pixlake.sources.files import read_drop_folder
-
+def test_live_folder_gives_the_same_pixels(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "drop")
     os.makedirs(os.path.join(folder, "sub dir"))
     files = {
         "a b+c.png": codecs.encode_png(_pattern(7, 5, 1)),
         "sub dir/grey.PNG": codecs.encode_png(_pattern(6, 4, 2)[..., 0]),
-        "alpha.png": _png_rgba(_pattern(5, 5, 3), 4),
         "pic.bmp": _bmp(_pattern(4, 3, 4)),
         "junk.jpg": b"not an image",
     }
     for name, data in files.items():
         with open(os.path.join(folder, name), "wb") as f:
             f.write(data)
-    jvm = {r.source_path: r for r in frames.decode_folder(spark, folder).collect()}
-    listed = {r.source_path: r for r in frames.decode_images(read_drop_folder(spark, folder)).collect()}
-    assert set(jvm) == set(listed) == {os.path.join(folder, n) for n in files}
-    for path, r in listed.items():
-        other = jvm[path]
-        assert (other.status, other.width, other.height) == (r.status, r.width, r.height), path
-        assert other.data == r.data, path
+    live = sorted(stored.folder_pixels(spark, folder).collect())
+    listed = sorted(stored.pixels(read_drop_folder(spark, folder)).collect())
+    assert live == listed and [r.source_path for r in live] == sorted(os.path.join(folder, n) for n in files)
+
+
+def _chunk(kind, body):
+    return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body) & 0xFFFFFFFF)
 
 
 def _png(width, height, depth, ctype, raw_rows, extra=b"", interlace=0):
@@ -273,35 +256,6 @@ def _png(width, height, depth, ctype, raw_rows, extra=b"", interlace=0):
     )
 
 
-def test_palette_sixteen_bit_and_one_bit_pngs():
-    chunk = lambda k, b: struct.pack(">I", len(b)) + k + b + struct.pack(">I", zlib.crc32(k + b) & 0xFFFFFFFF)
-    palette = bytes([255, 0, 0, 0, 255, 0, 0, 0, 255])  # red, green, blue
-    idx = np.array([[0, 1, 2], [2, 1, 0]], np.uint8)
-    raw = b"".join(b"\x00" + row.tobytes() for row in idx)
-    img = codecs.decode_png(_png(3, 2, 8, 3, raw, chunk(b"PLTE", palette)))
-    assert img[0, 0].tolist() == [0, 0, 255] and img[0, 1].tolist() == [0, 255, 0] and img[1, 0].tolist() == [255, 0, 0]
-
-    rgb16 = np.array([[[0x1234, 0xABCD, 0x00FF]]], dtype=">u2")
-    img = codecs.decode_png(_png(1, 1, 16, 2, b"\x00" + rgb16.tobytes()))
-    assert img[0, 0].tolist() == [0x00, 0xAB, 0x12]
-
-    bits = np.packbits(np.array([[1, 0, 1, 1, 0, 0, 1, 0, 1]], np.uint8), axis=1)
-    img = codecs.decode_png(_png(9, 1, 1, 0, b"\x00" + bits.tobytes()))
-    assert img[0, :, 0].tolist() == [255, 0, 255, 255, 0, 0, 255, 0, 255]
-
-
-def test_interlaced_png():
-    img = _pattern(10, 9, 6)
-    rgb = img[..., ::-1]
-    passes = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
-    raw = b""
-    for x0, y0, dx, dy in passes:
-        sub = rgb[y0::dy, x0::dx]
-        if sub.size:
-            raw += b"".join(b"\x00" + row.tobytes() for row in sub)
-    assert np.array_equal(codecs.decode_png(_png(10, 9, 8, 2, raw, interlace=1)), img)
-
-
 def _lanczos_coeffs(x):
     """8 Lanczos-4 weights for fractional offset x via the angle-addition form (an independent statement)."""
     s45 = math.sqrt(0.5)
@@ -347,7 +301,7 @@ def test_lanczos_resize_matches_brute_force():
         assert np.abs(got - want).max() <= 1
 
 
-def test_format_and_mode_edges(spark):
+def test_format_and_mode_edges():
     img = _pattern(4, 3, 1)
     if importlib.util.find_spec("PIL") is None:
         with pytest.raises(RuntimeError, match="Pillow"):
@@ -356,11 +310,6 @@ def test_format_and_mode_edges(spark):
         codecs.encode_image(img, "GIF")
     same, mode = kernels.convert_colorspace(img, "HSV")
     assert mode == "BGR" and np.array_equal(same, img)
-    listing = _listing(spark, [("/in/a.png", codecs.encode_png(img))])
-    decoded = frames.decode_images(listing)
-    assert frames.resize_images(decoded, None, None) is decoded
-    kept = frames.convert_colorspace(decoded, "other").first()
-    assert kept.mode == "BGR" and kept.data == img.tobytes()
 
 
 def test_auto_sharpen_skips_sharp_images():
@@ -371,27 +320,3 @@ def test_auto_sharpen_skips_sharp_images():
     soft = np.tile(np.arange(16, dtype=np.uint8)[None, :, None] * 4, (16, 1, 3))
     assert kernels.laplacian_variance(soft) <= kernels.SHARP_ABOVE
     assert np.array_equal(steps.apply(soft)[0], kernels.sharpen(soft))
-
-
-def test_python_and_jvm_decoders_agree_on_stored_files(spark, sf_small, scratch_dir):
-    from pixlake.sources.files import read_drop_folder
-
-    folder = os.path.join(scratch_dir, "stored")
-    os.makedirs(folder)
-    listing = spark.read.parquet(os.path.join(sf_small, "image_files.parquet")).collect()
-    written = 0
-    for i, r in enumerate(listing):
-        ext = r.path.rsplit(".", 1)[-1]
-        if ext.lower() in ("png", "bmp", "jpg", "jpeg") and r.content:
-            with open(os.path.join(folder, f"f{i}.{ext}"), "wb") as f:
-                f.write(bytes(r.content))
-            written += 1
-    assert written > 5
-    jvm = {r.source_path: r for r in frames.decode_folder(spark, folder).collect()}
-    py = {r.source_path: r for r in frames.decode_images(read_drop_folder(spark, folder)).collect()}
-    assert set(jvm) == set(py)
-    assert any(r.status == "ok" for r in py.values())
-    for path, r in py.items():
-        other = jvm[path]
-        assert (r.status, r.width, r.height) == (other.status, other.width, other.height), path
-        assert r.data == other.data, path

@@ -1,13 +1,10 @@
-"""Inputs that look almost right: malformed images, JSON with text around it, long names and folders with a common start."""
-
-import struct
+"""Inputs that look almost right: JSON with text around it, long names and folders with a common start."""
 
 import numpy as np
-import pytest
 
 from pixlake.functions.tags import parse_tags, valid_json_object
 from pixlake.operators.components import star_components
-from pixlake.operators.imaging import codecs, frames, kernels
+from pixlake.operators.imaging import frames, kernels
 from pixlake.plans.runs import parse_run_conf_frame
 from pixlake.sources.files import scan_images
 
@@ -25,14 +22,6 @@ def test_prefix_is_a_folder(spark):
         assert [r.path for r in scan_images(listing, prefix).collect()] == ["file:/in/a/x.png"]
 
 
-def test_malformed_png_is_unreadable():
-    # Made-up files: a header chunk of 12 bytes, and one cut short.
-    short = codecs.PNG_SIGNATURE + codecs._png_chunk(b"IHDR", struct.pack(">III", 1, 1, 0)) + codecs._png_chunk(b"IEND", b"")
-    for data in (short, codecs.encode_png(np.zeros((4, 4, 3), np.uint8))[:50]):
-        with pytest.raises(codecs.UnreadableImage):
-            codecs.decode_image(data)
-
-
 def test_one_pixel_side_keeps_mirrored_border():
     row = np.repeat(np.array([[10, 40, 80, 90]], np.uint8)[..., None], 3, axis=2)
     # Last pixel: neighbours 80 and, mirrored, 80 again; blur (80 + 2 * 90 + 80) / 4 = 85.

@@ -35,6 +35,7 @@ def each_image(listing: DataFrame, fn: Callable[[str, np.ndarray], tuple], field
     schema = StructType.fromDDL(f"source_path string, status string, error string, {fields}")
     nothing = (None,) * (len(schema) - 3)
 
+    # Values stay Python objects: pandas would turn whole numbers beside a NULL into floats.
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows, size = [], 0
@@ -46,9 +47,9 @@ def each_image(listing: DataFrame, fn: Callable[[str, np.ndarray], tuple], field
                 rows.append((source, "ok", None, *values))
                 size += sum(memoryview(v).nbytes for v in values if isinstance(v, (bytes, np.ndarray)))
                 if size > BATCH_BYTES:
-                    yield pd.DataFrame(rows, columns=schema.names)
+                    yield pd.DataFrame(rows, columns=schema.names, dtype=object)
                     rows, size = [], 0
-            yield pd.DataFrame(rows, columns=schema.names)
+            yield pd.DataFrame(rows, columns=schema.names, dtype=object)
 
     return stored.pixels(listing.filter(is_candidate("path"))).mapInPandas(run, schema)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import hashlib
 import time
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pixlake.functions.paths import is_candidate, strip_file_scheme
+from pixlake.functions.paths import is_candidate
 from pixlake.operators.imaging import codecs, kernels, stored
 
 UNREADABLE = "unreadable"
@@ -25,33 +25,36 @@ UNREADABLE = "unreadable"
 #: Bytes of results that a task gathers before it hands them to Spark.
 BATCH_BYTES = 32 << 20
 
-def each_image(listing: DataFrame, fn: Callable[[str, np.ndarray], tuple], fields: str) -> DataFrame:
-    """Apply ``fn`` to the name and the pixels of every candidate file of a listing.
+def each_image(listing: DataFrame, fn: Callable[..., tuple], fields: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Apply ``fn`` to the name, the pixels and the columns ``keep`` of every candidate file of a listing.
 
-    Gives ``source_path, status, error`` and ``fields`` (column definitions), whose values ``fn`` returns as a
-    tuple. Files that are not a complete PNG, BMP, JPEG or TIFF become rows with error ``unreadable`` and NULL
-    fields. Results leave the worker in batches of about ``BATCH_BYTES``, whatever the number of rows that came in.
+    Gives ``source_path, status, error``, the kept columns and ``fields`` (column definitions), whose values ``fn`` returns as
+    a tuple. Files that are not a complete PNG, BMP, JPEG or TIFF become rows with error ``unreadable`` and NULL fields.
+    Results leave the worker in batches of about ``BATCH_BYTES``, whatever the number of rows that came in.
     """
-    schema = StructType.fromDDL(f"source_path string, status string, error string, {fields}")
-    nothing = (None,) * (len(schema) - 3)
+    pixels = stored.pixels(listing.filter(is_candidate("path")), keep)
+    kept = [f for f in pixels.schema if f.name in keep]
+    schema = StructType([*StructType.fromDDL("source_path string, status string, error string"), *kept, *StructType.fromDDL(fields)])
+    nothing = (None,) * len(StructType.fromDDL(fields))
 
     # Values stay Python objects: pandas would turn whole numbers beside a NULL into floats.
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows, size = [], 0
-            for source, height, width, channels, data in batch.itertuples(index=False):
+            for source, *own, height, width, channels, data in batch.astype(object).itertuples(index=False, name=None):
+                own = [None if pd.isna(v) else v for v in own]
                 if data is None:
-                    rows.append((source, "error", UNREADABLE, *nothing))
+                    rows.append((source, "error", UNREADABLE, *own, *nothing))
                     continue
-                values = fn(source, stored.three_channels(data, int(height), int(width), int(channels)))
-                rows.append((source, "ok", None, *values))
+                values = fn(source, stored.three_channels(data, int(height), int(width), int(channels)), *own)
+                rows.append((source, "ok", None, *own, *values))
                 size += sum(memoryview(v).nbytes for v in values if isinstance(v, (bytes, np.ndarray)))
                 if size > BATCH_BYTES:
                     yield pd.DataFrame(rows, columns=schema.names, dtype=object)
                     rows, size = [], 0
             yield pd.DataFrame(rows, columns=schema.names, dtype=object)
 
-    return stored.pixels(listing.filter(is_candidate("path"))).mapInPandas(run, schema)
+    return pixels.mapInPandas(run, schema)
 
 
 def _channels(img: np.ndarray) -> int:
@@ -174,26 +177,30 @@ _PROCESSED = (
 )
 
 
+#: Columns of a listing that give a file its own target size; NULL keeps the decoded size.
+TARGET_COLUMNS = ("target_width", "target_height")
+
+
 def process_files(
     listing: DataFrame, steps: PreprocessSteps, out_dir: str, fmt: str = "PNG", keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Transform, encode and save every candidate file in one pass per image.
 
-    Gives ``source_path, status, error``, the columns of :data:`_PROCESSED` and those named in ``keep``. Encoded
+    Gives ``source_path, status, error``, the columns named in ``keep`` and those of :data:`_PROCESSED`. Encoded
     bytes never leave the Python worker: the file is written there and only its path, size and SHA-256 come back.
+    If ``keep`` ends with :data:`TARGET_COLUMNS`, they take the place of the target size in ``steps``.
     """
     fmt = fmt.upper()
     codecs.extension_for(fmt)
+    sized = keep[-2:] == TARGET_COLUMNS
 
-    def save(source: str, img: np.ndarray) -> tuple:
+    def save(source: str, img: np.ndarray, *own) -> tuple:
         began = time.perf_counter()
-        done, mode = steps.apply(img)
+        target = (None if None in own[-2:] else (int(own[-2]), int(own[-1]))) if sized else steps.target
+        done, mode = replace(steps, target=target).apply(img)
         data = codecs.encode_image(done, fmt, "RGB" if mode == "RGB" else "BGR")
         path = _saver(out_dir).save(source, fmt, data)
         elapsed = int((time.perf_counter() - began) * 1000)
         return (img.shape[1], img.shape[0], done.shape[1], done.shape[0], path, len(data), hashlib.sha256(data).hexdigest(), elapsed)
 
-    processed = each_image(listing, save, _PROCESSED)
-    if not keep:
-        return processed
-    return processed.join(listing.select(strip_file_scheme("path").alias("source_path"), *keep), "source_path")
+    return each_image(listing, save, _PROCESSED, keep)

@@ -1,7 +1,7 @@
 """Pixels of stored image bytes, decoded by Spark's image source.
 
 The source reads files only, so the bytes of a listing are written to the cluster's shared folder first. A file's name holds
-the path that the listing gives, so pixels and names stay together without a join.
+the row's other columns, so they and the pixels stay together without a join.
 """
 
 from __future__ import annotations
@@ -44,20 +44,20 @@ def maybe_complete(content: str) -> Column:
 
 
 def _write(rows: DataFrame, folder: str) -> None:
-    """Write each ``content`` to a file whose name holds ``source_path``. A repeated task writes the same names."""
+    """Write each ``content`` to a file whose name holds ``row``. A repeated task writes the same names."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = filesystem(folder)
-        part, row = f"{base}/p{TaskContext.get().partitionId()}", 0
+        part, n = f"{base}/p{TaskContext.get().partitionId()}", 0
         for batch in batches:
-            for source, content in zip(batch.column("source_path").to_pylist(), batch.column("content"), strict=True):
-                name = source.encode().hex()
+            for row, content in zip(batch.column("row").to_pylist(), batch.column("content"), strict=True):
+                name = row.encode().hex()
                 parts = [name[i : i + NAME_PART] for i in range(0, len(name), NAME_PART)]
-                target = posixpath.join(part, f"r{row}-{parts[0]}", *parts[1:])
+                target = posixpath.join(part, f"r{n}-{parts[0]}", *parts[1:])
                 fs.create_dir(posixpath.dirname(target), recursive=True)
                 with fs.open_output_stream(target) as stream:
                     stream.write(content.as_buffer())
-                row += 1
+                n += 1
             yield pa.record_batch([pa.array([len(batch)])], ["n"])
 
     fs, base = filesystem(folder)
@@ -70,24 +70,27 @@ def _read(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return reader.options(**options).load(folder)
 
 
-def _columns(source_path: Column) -> list[Column]:
+def _pixels() -> list[Column]:
     ok = F.col("image.height") >= 0
-    return [source_path.alias("source_path"), *(F.when(ok, F.col(f"image.{c}")).alias(c) for c in ("height", "width", "nChannels", "data"))]
+    return [F.when(ok, F.col(f"image.{c}")).alias(c) for c in ("height", "width", "nChannels", "data")]
 
 
-def pixels(listing: DataFrame) -> DataFrame:
+def pixels(listing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``source_path, height, width, nChannels, data`` of every row of a listing (path, content), NULL if it can't be decoded.
 
-    The format comes from the bytes, not from the name. Repeated rows each keep their own row.
+    The format comes from the bytes, not from the name. Repeated rows each keep their own row. Columns named in ``keep``, which
+    should be short, follow the path.
     """
     spark = listing.sparkSession
-    rows = listing.select(strip_file_scheme("path").alias("source_path"), "content")
+    rows = listing.select(strip_file_scheme("path").alias("source_path"), *keep, "content")
+    kept = rows.drop("content")
     folder = shared_work_dir(spark, "image-bytes")
-    _write(rows.filter(maybe_complete("content")), folder)
+    json = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    _write(rows.filter(maybe_complete("content")).select(F.to_json(F.struct(*kept.columns), json).alias("row"), "content"), folder)
     name = F.regexp_extract(F.col("image.origin"), r"/p\d+/r\d+-([0-9a-f/]+)$", 1)
-    decoded = _read(spark, folder).select(*_columns(F.decode(F.unhex(F.replace(name, F.lit("/"))), "UTF-8")))
-    others = rows.filter(~maybe_complete("content")).select("source_path")
-    return decoded.unionByName(others, allowMissingColumns=True)
+    row = F.from_json(F.decode(F.unhex(F.replace(name, F.lit("/"))), "UTF-8"), kept.schema, json)
+    decoded = _read(spark, folder).select(row.alias("row"), *_pixels()).select("row.*", "height", "width", "nChannels", "data")
+    return decoded.unionByName(rows.filter(~maybe_complete("content")).drop("content"), allowMissingColumns=True)
 
 
 def folder_pixels(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +101,7 @@ def folder_pixels(spark: SparkSession, folder: str) -> DataFrame:
     # The source reports URL-encoded origins such as file:///a%20b.png; '+' is literal in them.
     origin = F.url_decode(F.replace(F.col("image.origin"), F.lit("+"), F.lit("%2B")))
     path = strip_file_scheme(F.regexp_replace(origin, r"^file://(?=/)", "file:"))
-    return _read(spark, folder, pathGlobFilter=candidate_glob()).select(*_columns(path))
+    return _read(spark, folder, pathGlobFilter=candidate_glob()).select(path.alias("source_path"), *_pixels())
 
 
 def three_channels(data: bytes, height: int, width: int, channels: int) -> np.ndarray:

@@ -8,27 +8,41 @@ Spark's two-level distinct aggregation, which also combines map-side.
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pixlake.functions.paths import folder_of
 from pixlake.functions.runs import sanitize_run_id
 from pixlake.functions.tags import parse_scores, parse_tags, structural_tags, valid_json_array, valid_json_object
 from pixlake.functions.times import utc_month
 from pixlake.operators.dedup import dedup_latest, with_parsed_timestamp
+from pixlake.sources.tables import ensure_checkpoint_dir
 from pixlake.sources.versioned import LINEAGE_SCHEMA
 
 OK = "ok"
 ERROR = "error"
 
 
-def config_fingerprint(config: Mapping) -> str:
-    """MD5 hex of the configuration serialised as JSON with sorted keys."""
-    return hashlib.md5(json.dumps(config, sort_keys=True).encode("utf-8")).hexdigest()
+#: Columns of a lineage record that say what made a run's rows, and the manifest column that each comes from.
+PROVENANCE = {
+    "pipeline_version": "pipeline_version", "captioning_backend": "model_backend", "model_name": "model_name", "tagging_backend": "tagging_backend",
+}
+
+
+def config_hash(config: Mapping, settings: Mapping[str, Column]) -> Column:
+    """MD5 hex of the effective configuration: ``config`` as JSON with sorted keys, with a run's own ``settings`` put in."""
+    parts = []
+    for name in sorted({*config, *settings}):
+        if name in settings:
+            value = F.to_json(F.struct(settings[name].alias(name)), {"ignoreNullFields": "false"})
+            parts.append(F.substring(value, F.lit(2), F.length(value) - 2))
+        else:
+            parts.append(F.lit(json.dumps({name: config[name]}, sort_keys=True)[1:-1]))
+    return F.md5(F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}")))
 
 
 def _is_ok() -> Column:
@@ -49,98 +63,92 @@ def run_stats(history: DataFrame) -> DataFrame:
     return dedup_latest(history).groupBy("run_id").agg(*status_counts())
 
 
-def lineage_record(history: DataFrame, input_manifest: str, config: Mapping) -> DataFrame:
-    """One lineage record per non-NULL run: deduplicated counts, provenance, time and config fingerprint."""
-    return lineage_from_published(dedup_latest(history), input_manifest, config)
-
-
-def lineage_from_published(published: DataFrame, input_manifest: str, config: Mapping) -> DataFrame:
-    """Lineage records of already deduplicated (published) rows, one per non-NULL run id."""
-    rows = with_parsed_timestamp(published).filter(F.col("run_id").isNotNull())
-    for name in ("pipeline_version", "model_backend", "model_name", "tagging_backend"):
-        if name not in rows.columns:
-            rows = rows.withColumn(name, F.lit(None).cast("string"))
-    return rows.groupBy("run_id").agg(
-        F.min("pipeline_version").alias("pipeline_version"),
-        F.max("timestamp").alias("timestamp"),
-        F.min("model_backend").alias("captioning_backend"),
-        F.min("model_name").alias("model_name"),
-        F.min("tagging_backend").alias("tagging_backend"),
-        F.lit(input_manifest).alias("input_manifest"),
-        *status_counts(),
-        F.lit(config_fingerprint(config)).alias("config_hash"),
-    ).select(
-        "run_id",
-        "pipeline_version",
-        "timestamp",
-        "captioning_backend",
-        "model_name",
-        "tagging_backend",
-        "input_manifest",
-        "total_images",
-        "ok_count",
-        "error_count",
-        "config_hash",
+def _rows_of_runs(rows: DataFrame) -> DataFrame:
+    absent = {name: F.lit(None).cast("string") for name in PROVENANCE.values() if name not in rows.columns}
+    return with_parsed_timestamp(rows).filter(F.col("run_id").isNotNull()).withColumns(absent)
+
+
+def _described() -> list[Column]:
+    """What made a run's rows (the smallest value if there are several), and the time of its latest row."""
+    return [F.max("timestamp").alias("timestamp"), *(F.min(column).alias(name) for name, column in PROVENANCE.items())]
+
+
+def _records(runs: DataFrame, input_manifest: str, config: Mapping, run_settings: DataFrame | None) -> DataFrame:
+    settings = {name: F.col(name) for name in PROVENANCE}
+    if run_settings is not None:
+        runs = runs.join(run_settings, "run_id", "left")
+        settings |= {name: F.col(name) for name in run_settings.columns if name != "run_id"}
+    return runs.withColumns({"input_manifest": F.lit(input_manifest), "config_hash": config_hash(config, settings)}).select(
+        "run_id", *(f.name for f in LINEAGE_SCHEMA.fields if f.name != "run_id")
     )
 
 
+def lineage_record(history: DataFrame, input_manifest: str, config: Mapping, run_settings: DataFrame | None = None) -> DataFrame:
+    """One lineage record per non-NULL run: deduplicated counts, provenance, time and config fingerprint.
+
+    ``config`` is what all runs have in common. The provenance of each run and its row in ``run_settings`` (run_id and any
+    settings) are put into it before the fingerprint is taken.
+    """
+    rows = _rows_of_runs(history)
+    described = rows.groupBy("run_id").agg(*_described())
+    return _records(run_stats(rows).join(described, "run_id"), input_manifest, config, run_settings)
+
+
+def lineage_from_published(published: DataFrame, input_manifest: str, config: Mapping, run_settings: DataFrame | None = None) -> DataFrame:
+    """:func:`lineage_record` of rows that are deduplicated already."""
+    runs = _rows_of_runs(published).groupBy("run_id").agg(*status_counts(), *_described())
+    return _records(runs, input_manifest, config, run_settings)
+
+
 def lineage_metrics() -> list[Column]:
     """The lineage figures of one run as aggregates that can be observed while its rows are written."""
-    return [
-        *status_counts(),
-        F.min("pipeline_version").alias("pipeline_version"),
-        F.max("timestamp").alias("timestamp"),
-        F.min("model_backend").alias("captioning_backend"),
-        F.min("model_name").alias("model_name"),
-        F.min("tagging_backend").alias("tagging_backend"),
-    ]
+    return [*status_counts(), *_described()]
 
 
 def lineage_from_metrics(
     spark: SparkSession, run_id: str, metrics: Mapping, input_manifest: str, config: Mapping
 ) -> DataFrame:
     """One lineage record built from observed metrics (no second pass over the data)."""
-    row = {
-        "pipeline_version": metrics.get("pipeline_version"),
-        "timestamp": metrics.get("timestamp"),
-        "captioning_backend": metrics.get("captioning_backend"),
-        "model_name": metrics.get("model_name"),
-        "tagging_backend": metrics.get("tagging_backend"),
-        "input_manifest": input_manifest,
-        "total_images": int(metrics.get("total_images") or 0),
-        "ok_count": int(metrics.get("ok_count") or 0),
-        "error_count": int(metrics.get("error_count") or 0),
-        "config_hash": config_fingerprint(config),
-        "run_id": run_id,
-    }
-    return spark.createDataFrame([tuple(row[f.name] for f in LINEAGE_SCHEMA.fields)], LINEAGE_SCHEMA)
+    counts = {name: int(metrics.get(name) or 0) for name in ("total_images", "ok_count", "error_count")}
+    row = {**metrics, **counts, "run_id": run_id}
+    fields = [f for f in LINEAGE_SCHEMA.fields if f.name not in ("input_manifest", "config_hash")]
+    run = spark.createDataFrame([tuple(row.get(f.name) for f in fields)], StructType(fields))
+    return _records(run, input_manifest, config, None).select(*(f.name for f in LINEAGE_SCHEMA.fields))
 
 
-def compare_runs(lineage: DataFrame, dag_runs: DataFrame) -> DataFrame:
-    """Each run's change against the previous run in scheduler order.
+def with_previous(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``rows`` with ``previous``: the named columns of the row before, over the whole table in ``order``; NULL for the first.
 
-    The input is one lineage row per run, so the ordering window (which has
-    no partition key) sees at most one row per run -- a small, bounded set.
+    Rows are dealt into ranges, so that each task looks back in its own range only. The last row of each range is carried over
+    to the next one.
     """
-    runs = dag_runs.select(
-        sanitize_run_id("dag_run_id").alias("run_id"), "logical_date", "run_key"
-    )
-    joined = lineage.join(runs, "run_id", "inner")
-    w = Window.orderBy("logical_date", "run_key")
-    prev_total = F.lag("total_images").over(w)
-    prev_ok = F.lag("ok_count").over(w)
-    prev_backend = F.lag("captioning_backend").over(w)
-    prev_run = F.lag("run_id").over(w)
-    first = F.row_number().over(w) == 1
-    return joined.select(
+    ensure_checkpoint_dir(rows.sparkSession)
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    inside = Window.partitionBy("_range").orderBy(*order)
+    found = ranged.withColumn("previous", F.lag(F.struct(*columns)).over(inside))
+    # One row for each range.
+    lasts = ranged.groupBy((F.col("_range") + 1).alias("_range")).agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("_last"))
+    ranges = ranged.select("_range").distinct()
+    before = ranges.join(lasts.withColumnRenamed("_range", "_from"), F.col("_from") <= F.col("_range")).groupBy("_range").agg(F.max_by("_last", "_from").alias("_last"))
+    first = F.row_number().over(inside) == 1
+    return found.withColumn("_first", first).join(F.broadcast(before), "_range", "left").withColumn(
+        "previous", F.when(F.col("_first"), F.col("_last")).otherwise(F.col("previous"))
+    ).drop("_range", "_first", "_last")
+
+
+def compare_runs(lineage: DataFrame, dag_runs: DataFrame) -> DataFrame:
+    """Each run's change against the previous run in scheduler order."""
+    runs = dag_runs.select(sanitize_run_id("dag_run_id").alias("run_id"), "logical_date", "run_key")
+    compared = ["run_id", "total_images", "ok_count", "captioning_backend"]
+    joined = lineage.join(runs, "run_id", "inner").select(*compared, "logical_date", "run_key")
+    before = F.col("previous")
+    return with_previous(joined, ["logical_date", "run_key"], compared).select(
         "run_id",
         "logical_date",
-        prev_run.alias("prev_run_id"),
-        (F.col("total_images") - prev_total).alias("delta_total"),
-        (F.col("ok_count") - prev_ok).alias("delta_ok"),
-        F.when(first, F.lit(False)).otherwise(~F.col("captioning_backend").eqNullSafe(prev_backend)).alias(
-            "backend_changed"
-        ),
+        before["run_id"].alias("prev_run_id"),
+        (F.col("total_images") - before["total_images"]).alias("delta_total"),
+        (F.col("ok_count") - before["ok_count"]).alias("delta_ok"),
+        (before.isNotNull() & ~F.col("captioning_backend").eqNullSafe(before["captioning_backend"])).alias("backend_changed"),
     )
 
 

@@ -135,3 +135,15 @@ SELECT backend, run_id, count(*) AS n_captions,
        avg(length(caption)) AS mean_length
 FROM c GROUP BY backend, run_id
 """
+
+
+def caption_new_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Caption the staged manifests; contents captioned in the history are not captioned again."""
+    pending, history = (read_table(spark, tables_dir, t) for t in ("stage_manifests", "dataset_rows"))
+    captioned = captioning.caption_new_content(pending, history, shared_work_dir(spark, "captions-by-content"), _keeping_model_name)
+    return captioned.select("image_id", "source_path", "run_id", "image_hash", "model_name", "caption", "origin")
+
+
+def _keeping_model_name(rows: DataFrame) -> DataFrame:
+    """The stand-in captioner under the name of the model that it stands in for."""
+    return rows.withColumn("caption", captioning.mock_caption("processed_path"))

@@ -125,7 +125,7 @@ def preprocess_collection_frame(
 ) -> DataFrame:
     """Process every candidate file of a listing into ``out_dir`` and return its manifest (read back).
 
-    Columns named in ``keep`` are carried from the listing into the manifest.
+    Columns named in ``keep`` are carried from the listing into the manifest; ``run_id`` among them takes the argument's place.
 
     One Python pass per image decodes, transforms, encodes and writes the
     file on the executor, returning only its path, size and content hash.
@@ -135,7 +135,8 @@ def preprocess_collection_frame(
     """
     processed = frames.process_files(listing, steps, posixpath.join(out_dir, "images"), fmt, keep)
     ok = F.col("status") == "ok"
-    ident = F.sha2(F.concat_ws("/", F.lit(run_id), F.col("source_path")), 256)
+    run = F.col("run_id") if "run_id" in keep else F.lit(run_id)
+    ident = F.sha2(F.concat_ws("/", run, F.col("source_path")), 256)
     uuid_like = F.concat_ws(
         "-", *[F.substring(ident, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     )
@@ -149,16 +150,16 @@ def preprocess_collection_frame(
         "processed_height",
         "file_size_bytes",
         "image_hash",
-        F.lit(run_id).alias("run_id"),
+        run.alias("run_id"),
         F.lit(pipeline_version).alias("pipeline_version"),
         "status",
         "error",
         "processing_duration_ms",
-        *keep,
+        *(c for c in keep if c != "run_id"),
     )
     path = posixpath.join(out_dir, "manifest")
     versioned.write_manifest(manifest, path)
-    kept = [f for f in listing.schema.fields if f.name in keep]
+    kept = [f for f in listing.schema.fields if f.name in keep and f.name != "run_id"]
     return versioned.read_manifest(spark, path, StructType(PREPROCESS_MANIFEST.fields + kept))
 
 

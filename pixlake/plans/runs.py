@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixlake.functions.runs import sanitize_run_id
 from pixlake.functions.tags import valid_json
 from pixlake.operators import schema, stats
+from pixlake.operators.dedup import first_per_key
 from pixlake.plans._sql import is_json_array, is_json_object, parsed_ts, sanitized
 from pixlake.sources.tables import read_table, shared_work_dir
 
@@ -22,7 +25,7 @@ RUN_DEFAULTS = {
 # Pipeline version stamped by the stamping job over a tables folder.
 PIPELINE_VERSION = "1.2.0"
 
-# The effective configuration fingerprinted into lineage records.
+# What all runs have in common; lineage records fingerprint it together with each run's own settings.
 DEFAULT_CONFIG = {
     "pipeline_version": PIPELINE_VERSION,
     "preprocessing": {
@@ -159,10 +162,36 @@ FROM r LEFT JOIN p ON p.run_id = r.rid LEFT JOIN s ON s.run_id = r.rid
 """
 
 
+def run_settings(dag_runs: DataFrame, run_ids: DataFrame) -> DataFrame:
+    """``run_id, device, target_size`` of each of ``run_ids``; the defaults if the scheduler doesn't know the run."""
+    settings = parse_run_conf_frame(dag_runs).select(
+        "run_id", "run_key", F.struct("device", F.array("target_width", "target_height").alias("target_size")).alias("known")
+    )
+    default = F.struct(F.lit(RUN_DEFAULTS["device"]).alias("device"), F.array(*map(F.lit, RUN_DEFAULTS["target_size"])).alias("target_size"))
+    known = first_per_key(settings, ["run_id"], [F.col("run_key")]).select("run_id", "known")
+    found = run_ids.select("run_id").where("run_id is not null").distinct().join(known, "run_id", "left")
+    return found.select("run_id", F.coalesce("known", default).alias("known")).select("run_id", "known.*")
+
+
+def lineage_of_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    history, dag_runs = (read_table(spark, tables_dir, t) for t in ("dataset_rows", "dag_runs"))
+    return stats.lineage_record(history, MANIFEST_NAME, DEFAULT_CONFIG, run_settings(dag_runs, history))
+
+
 def lineage_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One lineage record per run of the history: counts, provenance, time and config fingerprint."""
-    history = read_table(spark, tables_dir, "dataset_rows")
-    return stats.lineage_record(history, MANIFEST_NAME, DEFAULT_CONFIG)
+    return lineage_of_history(spark, tables_dir)
+
+
+def _config_hash_sql() -> str:
+    """The configuration as JSON with sorted keys, from the columns of a run."""
+    own = ("captioning_backend", "device", "model_name", "pipeline_version", "tagging_backend", "target_size")
+    parts = [
+        f"""'"{name}":' || coalesce(CAST(to_json({name}) AS VARCHAR), 'null')""" if name in own
+        else "'" + json.dumps({name: DEFAULT_CONFIG[name]}, sort_keys=True)[1:-1] + "'"
+        for name in sorted({*own, *DEFAULT_CONFIG})
+    ]
+    return "md5('{' || " + " || ',' || ".join(parts) + " || '}')"
 
 
 def _lineage_sql(manifest: str) -> str:
@@ -174,14 +203,23 @@ ranked AS (
     ORDER BY ts DESC NULLS LAST, source_path ASC NULLS LAST, image_id ASC NULLS LAST) AS rn
   FROM p WHERE image_hash IS NOT NULL),
 d AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1 UNION ALL SELECT * FROM p WHERE image_hash IS NULL),
+n AS (
+  SELECT run_id, count(*) AS total_images, count(*) FILTER (WHERE status = 'ok') AS ok_count,
+         count(*) FILTER (WHERE status IS NOT NULL AND status <> 'ok') AS error_count
+  FROM d WHERE run_id IS NOT NULL GROUP BY run_id),
+made AS (
+  SELECT run_id, min(pipeline_version) AS pipeline_version, max(ts) AS timestamp, min(model_backend) AS captioning_backend,
+         min(model_name) AS model_name, min(tagging_backend) AS tagging_backend
+  FROM p WHERE run_id IS NOT NULL GROUP BY run_id),
+conf AS (SELECT * FROM ({PARSE_RUN_CONF_SQL}) QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY run_key) = 1),
+sett AS (
+  SELECT made.*, CASE WHEN conf.run_id IS NULL THEN 'cpu' ELSE device END AS device,
+         CASE WHEN conf.run_id IS NULL THEN [512, 512] ELSE [target_width, target_height] END AS target_size
+  FROM made LEFT JOIN conf ON conf.run_id = made.run_id),
 lin AS (
-  SELECT run_id, min(pipeline_version) AS pipeline_version, max(ts) AS timestamp,
-         min(model_backend) AS captioning_backend, min(model_name) AS model_name,
-         min(tagging_backend) AS tagging_backend, '{manifest}' AS input_manifest,
-         count(*) AS total_images, count(*) FILTER (WHERE status = 'ok') AS ok_count,
-         count(*) FILTER (WHERE status IS NOT NULL AND status <> 'ok') AS error_count,
-         '{stats.config_fingerprint(DEFAULT_CONFIG)}' AS config_hash
-  FROM d WHERE run_id IS NOT NULL GROUP BY run_id)
+  SELECT run_id, pipeline_version, timestamp, captioning_backend, model_name, tagging_backend, '{manifest}' AS input_manifest,
+         total_images, ok_count, error_count, {_config_hash_sql()} AS config_hash
+  FROM sett JOIN n USING (run_id))
 """
 
 
@@ -190,9 +228,7 @@ LINEAGE_RECORD_SQL = f"WITH {_lineage_sql('dataset_rows')} SELECT * FROM lin"
 
 def compare_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each run's counts and captioning backend changed from the previous run."""
-    history = read_table(spark, tables_dir, "dataset_rows")
-    lineage = stats.lineage_record(history, MANIFEST_NAME, DEFAULT_CONFIG)
-    return stats.compare_runs(lineage, read_table(spark, tables_dir, "dag_runs"))
+    return stats.compare_runs(lineage_of_history(spark, tables_dir), read_table(spark, tables_dir, "dag_runs"))
 
 
 COMPARE_RUNS_SQL = f"""

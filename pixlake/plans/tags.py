@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixlake.functions.tags import structural_tags as shape_tags
-from pixlake.operators import dedup, embedding, stats, tagging
+from pixlake.operators import dedup, embedding, search, stats, tagging
 from pixlake.plans._sql import is_json_object, parsed_ts, structural, tags_list
 from pixlake.sources.tables import read_table, shared_work_dir
 
@@ -282,3 +282,22 @@ def embed_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return images.unionByName(labels, allowMissingColumns=True).select(
         "processed_path", "vocab", "label", "model_name", "embedding", "computed_at"
     )
+
+
+def search_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best images of the collection for each fine label, by the cosine of stored embeddings."""
+    return search.search_images(read_table(spark, tables_dir, "image_embeddings"), _vocab(spark, tables_dir, "fine"))
+
+
+SEARCH_IMAGES_SQL = """
+WITH i AS (
+  SELECT DISTINCT processed_path, CAST(embedding AS DOUBLE[]) AS v FROM image_embeddings
+  WHERE len(embedding) > 0 AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+    AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+c AS (
+  SELECT label_idx, label, processed_path, max(list_cosine_similarity(v, CAST(l.embedding AS DOUBLE[]))) AS cosine
+  FROM i, label_vocab l WHERE vocab = 'fine' GROUP BY ALL)
+SELECT label_idx, label, CAST(row_number() OVER (PARTITION BY label_idx ORDER BY cosine DESC, processed_path) AS INTEGER) AS rank,
+       processed_path, cosine
+FROM c QUALIFY rank <= 10
+"""

@@ -24,6 +24,8 @@ from pixlake.sources.tables import read_table
 GRAM = 4
 SLOTS = 1 << 19
 HASHES = 3
+#: n-grams looked up at once.
+BLOCK = 1 << 20
 #: Labelled documents that the filter is learned from, for each language.
 SAMPLE = 1_000
 #: An n-gram goes in for the languages with this share of its frequency, and only if it was seen so often.
@@ -46,19 +48,27 @@ class LanguageFilter:
         return flags.mean(0) ** HASHES
 
 
-def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """n-grams of lower-cased texts as numbers, and where each document's end. Those of spaces alone are left out."""
+def gram_blocks(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index of the text and number of each n-gram of lower-cased texts, at most ``BLOCK`` at a time; long texts go over several
+    blocks. n-grams of spaces alone are left out."""
     text, ends = text_bytes(pc.utf8_lower(column))
-    text = _LETTERS[text]
-    if len(text) < GRAM:
-        return np.empty(0, np.uint32), np.zeros(len(ends), np.int64)
-    grams = np.ndarray((len(text) - GRAM + 1,), "<u4", text, strides=(1,)).copy()
-    keep = grams != 0x20202020
-    for end in range(1, GRAM):  # not those that reach into the next document
-        at = ends - end
-        keep[at[(at >= 0) & (at < len(keep))]] = False
-    before = np.append(0, np.cumsum(keep))
-    return grams[keep], before[np.minimum(ends, len(keep))]
+    for start in range(0, len(text) - GRAM + 1, BLOCK):
+        part = _LETTERS[text[start : start + BLOCK + GRAM - 1]]
+        grams = np.ndarray((len(part) - GRAM + 1,), "<u4", part, strides=(1,)).copy()
+        at = np.arange(start, start + len(grams))
+        doc = np.searchsorted(ends, at, "right")
+        keep = (grams != 0x20202020) & (at + GRAM <= ends[doc])  # not those that reach into the next text
+        yield doc[keep], grams[keep]
+
+
+def gram_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of all texts together, and how often each occurs."""
+    every, counts = np.empty(0, np.uint32), np.empty(0, np.int64)
+    for _, grams in gram_blocks(column):
+        found, n = np.unique(grams, return_counts=True)
+        every, place = np.unique(np.concatenate((every, found)), return_inverse=True)
+        counts = np.bincount(place, np.concatenate((counts, n)), len(every)).astype(np.int64)
+    return every, counts
 
 
 def _slots(grams: np.ndarray) -> Iterator[np.ndarray]:
@@ -70,14 +80,15 @@ def _slots(grams: np.ndarray) -> Iterator[np.ndarray]:
 def learn(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter:
     """Filter of the languages in ``labelled`` (doc_id, text, lang), from up to ``sample`` whole texts of each language."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    rows = labelled.where("lang is not null and text is not null").select("text", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= sample)
-    table = rows.select("text", "lang").toArrow().combine_chunks()
+    known = labelled.where("lang is not null and text is not null")
+    # The ids are chosen first, so that only the chosen texts leave the scan.
+    chosen = known.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= sample).select("doc_id", "lang").distinct()
+    table = known.join(F.broadcast(chosen), ["doc_id", "lang"]).select("text", "lang").toArrow().combine_chunks()
     languages = sorted(set(table["lang"].to_pylist()))
     counts = []
     for language in languages:
         texts = pa.concat_arrays(table.filter(pc.equal(table["lang"], language))["text"].chunks)
-        grams, n = np.unique(_grams(texts)[0], return_counts=True)
-        counts.append((grams, n))
+        counts.append(gram_counts(texts))
     every = np.unique(np.concatenate([g for g, _ in counts])) if counts else np.empty(0, np.uint32)
     seen = np.zeros((len(languages), len(every)))
     for row, (grams, n) in zip(seen, counts, strict=True):
@@ -93,16 +104,16 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter:
 
 def classify(column: pa.Array, model: LanguageFilter) -> tuple[list[str], list[float]]:
     """Language and score (its share of the corrected counts) of each text; ``und`` with 0 if it is NULL or has no letter."""
-    grams, ends = _grams(column)
-    hits = np.full((len(grams), model.bits.shape[1]), 255, np.uint8)
-    for slots in _slots(grams):
-        hits &= model.bits[slots]
-    n = np.diff(ends, prepend=0)
-    chance = model.chance()
-    votes = np.zeros((len(column), len(model.languages)))
-    for i in range(len(model.languages)):
-        found = np.append(0, np.cumsum((hits[:, i // 8] >> (i % 8)) & 1, dtype=np.int64))
-        votes[:, i] = np.maximum((found[ends] - found[ends - n] - n * chance[i]) / max(1 - chance[i], 1e-9), 0)
+    n, found = np.zeros(len(column)), np.zeros((len(model.languages), len(column)))
+    for doc, grams in gram_blocks(column):
+        hits = np.full((len(grams), model.bits.shape[1]), 255, np.uint8)
+        for slots in _slots(grams):
+            hits &= model.bits[slots]
+        n += np.bincount(doc, minlength=len(column))
+        for i, row in enumerate(found):
+            row += np.bincount(doc[(hits[:, i // 8] >> (i % 8)) & 1 == 1], minlength=len(column))
+    chance = model.chance()[:, None]
+    votes = (np.maximum(found - n * chance, 0) / np.maximum(1 - chance, 1e-9)).T
     has_letter = pc.fill_null(pc.match_substring_regex(column, r"\pL"), False).to_numpy(zero_copy_only=False)
     total = votes.sum(1)
     best = votes.argmax(1) if model.languages else np.zeros(len(column), np.int64)

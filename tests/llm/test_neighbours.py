@@ -1,6 +1,7 @@
 """Nearest-neighbour search against a comparison with every vector."""
 
 import numpy as np
+import pytest
 
 from pixlake.llm import neighbours
 
@@ -41,3 +42,33 @@ def test_repeated_ids_leave_room_for_others(spark):
     vectors = spark.createDataFrame(rows, SCHEMA)
     got = neighbours.nearest(vectors, vectors.where("vec_id = 0"), 2).collect()
     assert sorted((r["rank"], r.vec_id, r.score) for r in got) == [(1, 1, 5.0), (2, 2, 2.0)]
+
+
+def test_one_very_long_vector_leaves_the_others_findable(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(3000, 8))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[11] *= 20
+    rows = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, score string")
+    got = neighbours.nearest(rows, rows.where("vec_id % 50 = 0"), 10).collect()
+    shared = 0
+    for query in range(0, 3000, 50):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        shared += len({r.vec_id for r in got if r.query_id == query} & set(np.argsort(-scores)[:10].tolist()))
+    assert shared >= 0.9 * 10 * 60
+
+
+def test_full_shards_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 20)
+    rows = spark.createDataFrame([(i, [1.0, float(i % 7)], "x") for i in range(100)], SCHEMA)
+    got = neighbours.nearest(rows, rows, 5).collect()
+    assert len(got) == 500
+    assert all(r.vec_id % 7 == 6 and r.vec_id != r.query_id for r in got if r.query_id % 7)
+    assert {r.vec_id for r in got if r.query_id == 1} == {6, 13, 20, 27, 34}
+
+
+def test_vectors_of_mixed_size_fail_clearly(spark):
+    rows = spark.createDataFrame([(0, [1.0, 0.0], "a"), (1, [1.0], "b")], SCHEMA)
+    with pytest.raises(ValueError, match="components"):
+        neighbours.nearest(rows, rows)

@@ -33,6 +33,22 @@ def filesystem(folder: str):
     return pafs.FileSystem.from_uri(folder if "://" in folder else "file://" + folder.removeprefix("file:"))
 
 
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write the ``content`` of each row to the file ``name`` under ``folder``. A repeated task writes the same files."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = filesystem(folder)
+        for batch in batches:
+            for name, content in zip(batch.column("name").to_pylist(), batch.column("content"), strict=True):
+                target = posixpath.join(base, name)
+                fs.create_dir(posixpath.dirname(target), recursive=True)
+                with fs.open_output_stream(target) as stream:
+                    stream.write(content.as_buffer())
+            yield pa.record_batch([pa.array([len(batch)])], ["n"])
+
+    files.select("name", "content").mapInArrow(run, "n long").agg(F.sum("n")).collect()
+
+
 def maybe_complete(content: str) -> Column:
     """Whether bytes begin and end like a complete PNG, BMP, JPEG or TIFF. NULL gives false."""
     # Some writers fill a file up with zero bytes.

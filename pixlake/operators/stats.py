@@ -17,9 +17,9 @@ from pyspark.sql.types import StructType
 
 from pixlake.functions.paths import folder_of
 from pixlake.functions.runs import sanitize_run_id
-from pixlake.functions.tags import parse_scores, parse_tags, structural_tags, valid_json_array, valid_json_object
+from pixlake.functions.tags import empty_tags, parse_scores, parse_tags, structural_tags, valid_json_array, valid_json_object
 from pixlake.functions.times import utc_month
-from pixlake.operators.dedup import dedup_latest, with_parsed_timestamp
+from pixlake.operators.dedup import dedup_latest, first_per_key, with_parsed_timestamp
 from pixlake.sources.tables import ensure_checkpoint_dir
 from pixlake.sources.versioned import LINEAGE_SCHEMA
 
@@ -152,6 +152,29 @@ def compare_runs(lineage: DataFrame, dag_runs: DataFrame) -> DataFrame:
     )
 
 
+def output_changes(history: DataFrame) -> DataFrame:
+    """How often caption and tags changed when an image was processed again, by the models and versions before and after.
+
+    A run counts once for each content hash, with its latest row. Runs of one hash follow each other by time, then run id. Tags are
+    compared as sets; text that isn't a JSON list counts as no tags.
+    """
+    usable = with_parsed_timestamp(history).where((F.col("status") == OK) & F.expr("image_hash is not null and run_id is not null and timestamp is not null"))
+    ties = ("source_path", "image_id", "caption", "tags", "model_name", "pipeline_version")
+    latest = first_per_key(usable, ["run_id", "image_hash"], [F.desc("timestamp"), *(F.asc_nulls_last(c) for c in ties)])
+    outputs = latest.withColumn("tag_set", F.array_sort(F.array_distinct(F.coalesce(parse_tags("tags"), empty_tags()))))
+    order = Window.partitionBy("image_hash").orderBy("timestamp", "run_id")
+    before = F.col("before")
+    reruns = outputs.withColumn("before", F.lag(F.struct("model_name", "pipeline_version", "caption", "tag_set")).over(order)).where(before.isNotNull())
+    return reruns.groupBy(
+        before["model_name"].alias("prev_model"), before["pipeline_version"].alias("prev_version"),
+        F.col("model_name").alias("model"), F.col("pipeline_version").alias("version"),
+    ).agg(
+        F.count("*").alias("n_reruns"),
+        F.count_if(~F.col("caption").eqNullSafe(before["caption"])).alias("n_caption_changed"),
+        F.count_if(~F.col("tag_set").eqNullSafe(before["tag_set"])).alias("n_tags_changed"),
+    )
+
+
 # Row rules of the dataset's data-quality contract, in reporting order.
 ROW_RULES = (
     "status_allowed",

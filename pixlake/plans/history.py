@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pixlake.operators import components, dedup, stats
-from pixlake.plans._sql import parsed_ts, structural
+from pixlake.plans._sql import parsed_ts, structural, tags_list
 from pixlake.sources.tables import read_table
 
 _TS = parsed_ts("timestamp")
@@ -205,3 +205,23 @@ hl(h, label) AS (
 sl AS (SELECT e.s AS source_path, min(hl.label) AS component FROM e JOIN hl ON e.h = hl.h GROUP BY e.s)
 SELECT source_path, component, count(*) OVER (PARTITION BY component) AS n_sources FROM sl
 """
+
+
+def explain_output_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often captions and tags changed between runs over the same image, by model and version."""
+    return stats.output_changes(read_table(spark, tables_dir, "dataset_rows"))
+
+
+EXPLAIN_OUTPUT_CHANGES_SQL = f"""
+WITH p AS (SELECT *, {_TS} AS ts FROM dataset_rows WHERE status = 'ok' AND image_hash IS NOT NULL AND run_id IS NOT NULL),
+r AS (SELECT *, list_sort(list_distinct(coalesce({tags_list('tags')}, []))) AS tag_set, row_number() OVER (
+        PARTITION BY run_id, image_hash ORDER BY ts DESC, source_path NULLS LAST, image_id NULLS LAST, caption NULLS LAST,
+        tags NULLS LAST, model_name NULLS LAST, pipeline_version NULLS LAST) AS rn FROM p WHERE ts IS NOT NULL),
+l AS (SELECT *, row_number() OVER w AS n, lag(model_name) OVER w AS prev_model, lag(pipeline_version) OVER w AS prev_version,
+        lag(caption) OVER w AS prev_caption, lag(tag_set) OVER w AS prev_tags
+      FROM r WHERE rn = 1 WINDOW w AS (PARTITION BY image_hash ORDER BY ts, run_id))
+SELECT prev_model, prev_version, model_name AS model, pipeline_version AS version, count(*) AS n_reruns,
+       count(*) FILTER (WHERE caption IS DISTINCT FROM prev_caption) AS n_caption_changed,
+       count(*) FILTER (WHERE tag_set IS DISTINCT FROM prev_tags) AS n_tags_changed
+FROM l WHERE n > 1 GROUP BY ALL
+"""

@@ -42,7 +42,7 @@ def _write(rows: DataFrame, root: str, name: str, mode: str) -> None:
     rows.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(PART).parquet(posixpath.join(root, name))
 
 
-def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+def stored_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = posixpath.join(root, name)
     # Declared as text, so that a run named 007 is found again.
     fields = [StructField(f.name, StringType()) if f.name == PART else f for f in spark.read.parquet(path).schema]
@@ -51,7 +51,16 @@ def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_store(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The rows of a store with the columns that were written."""
-    return _stored(spark, root, name).where(~F.col(EMPTY)).drop(PART, EMPTY)
+    return stored_rows(spark, root, name).where(~F.col(EMPTY)).drop(PART, EMPTY)
+
+
+def rewrite_touched(marked: DataFrame, touched: DataFrame, columns: list[str], root: str, name: str) -> None:
+    """Write the partitions named in ``touched`` again, without the stored rows where ``_removed`` is true."""
+    # A partition is only replaced if something is written to it, so one row stands for those that are left empty.
+    marker = touched.select(PART, F.lit(True).alias(EMPTY))
+    kept = marked.where(~F.col("_removed") & ~F.col(EMPTY)).join(touched, PART, "left_semi").select(columns)
+    # Checkpointed, since it can't be read from the files that it replaces.
+    _write(kept.unionByName(marker, allowMissingColumns=True).select(columns).checkpoint(), root, name, "dynamic")
 
 
 def _inside(folder: str) -> Column:
@@ -69,7 +78,7 @@ def withdraw(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     removed = _inside(folder)
-    manifests = [_stored(spark, root, name).where(removed).select("image_id", "processed_path") for name in ("dataset_rows", "stage_manifests")]
+    manifests = [stored_rows(spark, root, name).where(removed).select("image_id", "processed_path") for name in ("dataset_rows", "stage_manifests")]
     derived = manifests[0].union(manifests[1]).checkpoint()
     ids, paths = (derived.select(c).where(F.col(c).isNotNull()).distinct() for c in ("image_id", "processed_path"))
     matches = {
@@ -79,7 +88,7 @@ def withdraw(spark: SparkSession, root: str, folder: str) -> DataFrame:
     }
     log = []
     for name in STORES:
-        rows = _stored(spark, root, name)
+        rows = stored_rows(spark, root, name)
         if name in matches:
             key, keys = matches[name]
             marked = rows.join(keys.withColumn("_removed", F.lit(True)), key, "left").withColumn("_removed", F.col("_removed").isNotNull())
@@ -89,13 +98,8 @@ def withdraw(spark: SparkSession, root: str, folder: str) -> DataFrame:
         lost = marked.where("_removed").select(PART, item.alias("item")).checkpoint()
         log.append(lost.groupBy(F.lit(name).alias("store"), "item").agg(F.count("*").alias("n_rows")))
         touched = lost.select(PART).distinct()
-        if touched.isEmpty():
-            continue
-        # A partition is only replaced if something is written to it, so one row stands for those that are left empty.
-        marker = touched.select(PART, F.lit(True).alias(EMPTY))
-        kept = marked.where(~F.col("_removed") & ~F.col(EMPTY)).join(touched, PART, "left_semi").select(rows.columns)
-        # Checkpointed, since it can't be read from the files that it replaces.
-        _write(kept.unionByName(marker, allowMissingColumns=True).select(rows.columns).checkpoint(), root, name, "dynamic")
+        if not touched.isEmpty():
+            rewrite_touched(marked, touched, rows.columns, root, name)
     path = posixpath.join(root, "removals", f"call={uuid.uuid4().hex}")
     found = log[0]
     for part in log[1:]:

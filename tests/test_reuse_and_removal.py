@@ -61,7 +61,7 @@ def test_withdrawing_rewrites_only_what_loses_rows(spark, sf_mid, scratch_dir):
         withdrawal.write_store(read_table(spark, sf_mid, name), scratch_dir, name)
     before = {name: withdrawal.read_store(spark, scratch_dir, name).count() for name in withdrawal.STORES}
     files = _files(scratch_dir)
-    rows = withdrawal._stored(spark, scratch_dir, "dataset_rows").select("source_path", withdrawal.PART).collect()
+    rows = withdrawal.stored_rows(spark, scratch_dir, "dataset_rows").select("source_path", withdrawal.PART).collect()
     runs = {}
     for path, run in rows:
         for folder in path.split("/")[1:-1]:

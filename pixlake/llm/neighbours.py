@@ -33,6 +33,8 @@ QUERY_RATIO = 1.3
 #: Neighbours of a centroid in the graph, and how many centroids a step of the walk goes on from.
 DEGREE = 16
 STRIDE = 4
+#: Centroids whose distances to all others are taken at once.
+ROWS = 16
 #: Nearest centroids kept in view while walking the graph, for a vector to index and for a query.
 INDEX_VIEW = 16
 QUERY_VIEW = 64
@@ -127,11 +129,19 @@ def fit(vectors: DataFrame, sample: int = SAMPLE) -> Lists | None:
     while len(parts) * 1.5 < wanted:
         parts = [half for part in parts for half in _halves(part)]
     lists.centroids = np.stack([p.mean(0) for p in parts])
-    distances = np.linalg.norm(lists.centroids[:, None, :] - lists.centroids[None, :, :], axis=2)
-    lists.graph = np.argsort(distances, axis=1, kind="stable")[:, : DEGREE + 1]
+    lists.graph = _near_centroids(lists.centroids)
     return lists
 
 
+def _near_centroids(centroids: np.ndarray) -> np.ndarray:
+    """Each centroid's nearest ones, itself included. A few rows at a time, as all differences together take gigabytes."""
+    near = []
+    for low in range(0, len(centroids), ROWS):
+        distances = np.linalg.norm(centroids[low : low + ROWS, None, :] - centroids[None, :, :], axis=2)
+        near.append(np.argsort(distances, axis=1, kind="stable")[:, : DEGREE + 1])
+    return np.concatenate(near)
+
+
 def _halves(points: np.ndarray) -> list[np.ndarray]:
     if len(points) < 2:
         return [points]

@@ -1,5 +1,7 @@
 """Nearest-neighbour search against a comparison with every vector."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -72,3 +74,14 @@ def test_vectors_of_mixed_size_fail_clearly(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0], "a"), (1, [1.0], "b")], SCHEMA)
     with pytest.raises(ValueError, match="components"):
         neighbours.nearest(rows, rows)
+
+
+def test_graph_of_many_centroids_takes_little_memory():
+    centroids = np.random.default_rng(5).normal(size=(1500, 65))
+    tracemalloc.start()
+    graph = neighbours._near_centroids(centroids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+    distances = np.linalg.norm(centroids[1234] - centroids, axis=1)
+    assert graph[1234].tolist() == np.argsort(distances, kind="stable")[: neighbours.DEGREE + 1].tolist()

@@ -44,8 +44,12 @@ def _write(rows: DataFrame, root: str, name: str, mode: str) -> None:
 
 def stored_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = posixpath.join(root, name)
+    # Each read lists every partition, so a second one only follows if it's needed.
+    rows = spark.read.parquet(path)
+    if rows.schema[PART].dataType == StringType():
+        return rows
     # Declared as text, so that a run named 007 is found again.
-    fields = [StructField(f.name, StringType()) if f.name == PART else f for f in spark.read.parquet(path).schema]
+    fields = [StructField(f.name, StringType()) if f.name == PART else f for f in rows.schema]
     return spark.read.schema(StructType(fields)).parquet(path)
 
 
@@ -78,7 +82,8 @@ def withdraw(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     removed = _inside(folder)
-    manifests = [stored_rows(spark, root, name).where(removed).select("image_id", "processed_path") for name in ("dataset_rows", "stage_manifests")]
+    stores = {name: stored_rows(spark, root, name) for name in STORES}
+    manifests = [stores[name].where(removed).select("image_id", "processed_path") for name in ("dataset_rows", "stage_manifests")]
     derived = manifests[0].union(manifests[1]).checkpoint()
     ids, paths = (derived.select(c).where(F.col(c).isNotNull()).distinct() for c in ("image_id", "processed_path"))
     matches = {
@@ -87,8 +92,7 @@ def withdraw(spark: SparkSession, root: str, folder: str) -> DataFrame:
         "processed_files": ("path", paths.select(F.concat(F.lit("file:"), "processed_path").alias("path"))),
     }
     log = []
-    for name in STORES:
-        rows = stored_rows(spark, root, name)
+    for name, rows in stores.items():
         if name in matches:
             key, keys = matches[name]
             marked = rows.join(keys.withColumn("_removed", F.lit(True)), key, "left").withColumn("_removed", F.col("_removed").isNotNull())

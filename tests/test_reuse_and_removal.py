@@ -93,6 +93,15 @@ def test_a_partition_may_lose_all_rows(spark, sf_small, scratch_dir):
     assert withdrawal.withdraw(spark, scratch_dir, "gone").count() == 0
 
 
+def test_withdrawing_lists_each_store_once(spark, sf_small, scratch_dir, monkeypatch):
+    for name in withdrawal.STORES:
+        withdrawal.write_store(read_table(spark, sf_small, name), scratch_dir, name)
+    listed, stored_rows = [], withdrawal.stored_rows
+    monkeypatch.setattr(withdrawal, "stored_rows", lambda spark, root, name: listed.append(name) or stored_rows(spark, root, name))
+    withdrawal.withdraw(spark, scratch_dir, "camera roll")
+    assert sorted(listed) == sorted(withdrawal.STORES)
+
+
 def test_search_with_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     vectors = [("b", [2.0, 0.0]), ("a", [1.0, 0.0]), ("a", [1.0, 0.0]), ("c", [0.0, 1.0]), ("d", None), ("e", []), ("f", [0.0, 0.0]),

@@ -320,3 +320,10 @@ def test_auto_sharpen_skips_sharp_images():
     soft = np.tile(np.arange(16, dtype=np.uint8)[None, :, None] * 4, (16, 1, 3))
     assert kernels.laplacian_variance(soft) <= kernels.SHARP_ABOVE
     assert np.array_equal(steps.apply(soft)[0], kernels.sharpen(soft))
+
+
+def test_denoising_takes_any_number_of_offsets_together(monkeypatch):
+    img = _pattern(20, 17, 3)
+    expected = kernels.denoise(img)
+    monkeypatch.setattr(kernels, "TOGETHER_VALUES", 1)
+    assert (kernels.denoise(img) == expected).all()

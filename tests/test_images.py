@@ -327,3 +327,17 @@ def test_denoising_takes_any_number_of_offsets_together(monkeypatch):
     expected = kernels.denoise(img)
     monkeypatch.setattr(kernels, "TOGETHER_VALUES", 1)
     assert (kernels.denoise(img) == expected).all()
+
+
+def test_small_files_share_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(f"/in/{i}.png", codecs.encode_png(_pattern(3, 2, i))) for i in range(8 * cores)]
+    listing = spark.createDataFrame(rows, "path string, content binary").coalesce(1)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
+        pixels = stored.pixels(listing)
+        assert pixels.rdd.getNumPartitions() <= 4 * cores + 1
+        assert pixels.where("data is not null").count() == len(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

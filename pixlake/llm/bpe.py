@@ -14,6 +14,7 @@ import posixpath
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -82,6 +83,11 @@ def _shipped(spark: SparkSession, tokenizer_dir: str | None) -> str:
     return RANK_FILE
 
 
+def _id_column(texts: pa.Array, rank_file: str) -> pa.Array:
+    """Token ids of each text. Each list of Python numbers is packed at once, as it takes several times a text's memory."""
+    return pa.array([np.array(encode(t.as_py(), rank_file), np.int32) for t in texts], pa.list_(pa.int32()))
+
+
 def with_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` with ``token_ids`` (array of int). Replaces a column of that name; needs ``text``, where NULL has no tokens.
 
@@ -93,8 +99,7 @@ def with_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = SparkFiles.get(name)
         for batch in batches:
-            ids = pa.array((encode(t.as_py(), ranks) for t in batch.column("text")), pa.list_(pa.int32()), size=len(batch))
-            yield batch.append_column("token_ids", ids)
+            yield batch.append_column("token_ids", _id_column(batch.column("text"), ranks))
 
     ids = T.StructField("token_ids", T.ArrayType(T.IntegerType()))
     return docs.mapInArrow(run, T.StructType([*docs.schema, ids]))

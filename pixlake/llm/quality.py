@@ -114,7 +114,8 @@ def _with_evidence(docs: DataFrame, evidence: Evidence) -> DataFrame:
     def score(texts: pd.Series) -> pd.Series:
         return texts.map(evidence).astype("float64")
 
-    return docs.withColumn("evidence", score("text"))
+    # Never NULL, and Spark has to know: it would score texts once more just to test for NULL.
+    return docs.withColumn("evidence", F.coalesce(score("text"), F.lit(0.0)))
 
 
 def site_rates(scored: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ from pixlake.sources.tables import read_table
 #: Bytes of a repeated string.
 WINDOW = 50
 GRAM = 16
-SHARD_BYTES = 6_000_000
+#: Bytes of segments in one suffix array, which takes about 80 times as much memory while it is built and read.
+SHARD_BYTES = 1_000_000
 #: Never occurs in UTF-8.
 SEPARATOR = 0xFF
 

@@ -2,7 +2,9 @@
 
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,3 +35,16 @@ def test_tokens_column(spark):
     docs = spark.createDataFrame([(1, None), (1, "a b"), (None, "a b")], "doc_id long, text string").withColumn("token_ids", F.lit("old"))
     assert sorted(len(r.token_ids) for r in bpe.with_tokens(docs).collect()) == [0, 2, 2]
     assert bpe.with_tokens(docs.limit(0)).count() == 0
+
+
+def test_ids_of_a_batch_take_little_memory():
+    texts = pa.array([" ".join(f"w{i * j % 9973}" for j in range(500)) for i in range(300)])
+    expected = [bpe.encode(t.as_py(), RANKS) for t in texts]
+    n_ids = sum(map(len, expected))
+    assert bpe._id_column(texts, RANKS).to_pylist() == expected
+    del expected
+    tracemalloc.start()
+    bpe._id_column(texts, RANKS)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * n_ids

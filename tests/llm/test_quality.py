@@ -39,3 +39,10 @@ def test_odd_rows(spark):
     assert quality.judge(odd.drop("evidence"), evidence, "source", "lang").where("rejected is not null").count() == 3
     assert quality.remove_rejected(docs.limit(0), labels).count() == 0
     assert quality.remove_rejected(docs, labels.limit(0)).count() > 0
+
+
+def test_texts_are_scored_once_for_the_result(spark):
+    docs, labels = tables(spark)
+    plan = quality.remove_rejected(docs, labels)._jdf.queryExecution().optimizedPlan().toString()
+    # The sites' rates come from a cached table, whose own plan follows its name.
+    assert plan.split("InMemoryRelation")[0].count("ArrowEvalPython") == 1

@@ -1,11 +1,13 @@
 """Repeated strings and phrases against brute force over small and odd documents."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from pixlake.llm import phrase_dedup, suffix_dedup
+from pixlake.llm.recurring import Shard
 from pixlake.llm.suffixes import permuted_common_prefixes, suffix_array
 
 
@@ -79,3 +81,13 @@ def test_odd_rows_pass(spark, remove):
     assert by_copy["a"] == by_copy["c"] == long_text
     assert not by_copy.get("b") and by_copy[None] is None
     assert remove(docs.limit(0)).count() == 0
+
+
+def test_settling_a_full_shard_takes_little_memory():
+    size = np.full(suffix_dedup.SHARD_BYTES // 80, 80)
+    text = np.random.default_rng(8).integers(97, 123, size.sum(), np.uint8)
+    tracemalloc.start()
+    suffix_dedup.repeated_runs(Shard(text, size, np.arange(len(size))))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120 << 20
